@@ -42,7 +42,7 @@ def mtbf_columns(date: str = "failure_date", observation_hours: float = OBSERVAT
     dated = F.count(d)
     span_hours = 24.0 * F.datediff(F.max(d), F.min(d))
     mean_gap = span_hours / (dated - 1)
-    fallback = F.lit(observation_hours) / failures
+    fallback = F.try_divide(F.lit(observation_hours), failures)
     raw = F.when(dated >= 2, mean_gap).otherwise(fallback)
     return [
         failures.alias("failures"),
@@ -79,8 +79,8 @@ def reliability_metrics(df: DataFrame, by: Sequence[str] = (), rounded: bool = T
         F.col("failures").alias("failure_count"),
         mtbf_h.alias("mtbf_hours"),
         mttr_h.alias("mttr_hours"),
-        (100.0 * mtbf_h / (mtbf_h + mttr_h)).alias("availability_pct"),
-        (1.0 / mtbf_h).alias("failure_rate"),
+        F.try_divide(100.0 * mtbf_h, mtbf_h + mttr_h).alias("availability_pct"),
+        F.try_divide(F.lit(1.0), mtbf_h).alias("failure_rate"),
     )
     if not rounded:
         return out
