@@ -15,6 +15,11 @@ _OUTER_SPACE = "^[\\s\u00a0]+|[\\s\u00a0]+$"
 INF = float("inf")
 
 
+def ntz(value) -> Column:
+    """A naive ``datetime`` as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

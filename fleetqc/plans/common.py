@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetqc.functions.columns import ntz
 from fleetqc.operators.current import current_failures, current_readings
 from fleetqc.operators.spc import value_series
 from fleetqc.sources.tables import read_table
@@ -32,4 +33,5 @@ def power_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_cut() -> F.Column:
-    return F.lit(BASELINE_END).cast("timestamp_ntz")
+    """Start of the monitored half year: limits come from readings before it."""
+    return ntz(BASELINE_END)
