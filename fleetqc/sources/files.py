@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fleetqc.sources.schemas import SCHEMAS
 from fleetqc.sources.tables import table_path
@@ -32,7 +32,11 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 _CSV_WRITE = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "false"}
-_CSV_READ = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# A quoted empty field ("") is an empty string and an unquoted one is NULL.  The
+# reader marks quoted empty fields with a control character so that they are
+# not taken for NULL, and the marker is turned back into "" afterwards.
+_EMPTY_MARK = "\u0000"
+_CSV_READ = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 _JSON_OPTIONS = {
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -57,7 +61,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read CSV with a header; with no schema the column types are inferred."""
     reader = spark.read.options(**_CSV_READ)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def write_json(df: DataFrame, name: str, directory: str) -> str:

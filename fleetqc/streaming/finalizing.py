@@ -26,8 +26,10 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetqc.functions.columns import ntz
+from fleetqc.sources.schemas import PANEL_PERFORMANCE
 
 BEGINNING = dt.datetime(1900, 1, 1)
 END_OF_TIME = dt.datetime(9999, 12, 30)
@@ -43,12 +45,25 @@ class FinalizingSink:
     all accepted rows; it may also keep its own state below ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, accept: Callable[[DataFrame], DataFrame], emit: Emit, lateness: dt.timedelta):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        accept: Callable[[DataFrame], DataFrame],
+        emit: Emit,
+        lateness: dt.timedelta,
+        source_schema: StructType = PANEL_PERFORMANCE,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.accept = accept
         self.emit = emit
         self.lateness = lateness
+        empty = spark.createDataFrame([], source_schema)
+        self.log_schema = self._logged(empty).schema
+
+    def _logged(self, batch: DataFrame) -> DataFrame:
+        return self.accept(batch).withColumn("day", F.to_date("timestamp"))
 
     @property
     def log_path(self) -> str:
@@ -66,10 +81,10 @@ class FinalizingSink:
         return row[0]["max_received"], row[0]["final_until"]
 
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path)
+        return self.spark.read.schema(self.log_schema).parquet(self.log_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self.accept(batch).withColumn("day", F.to_date("timestamp"))
+        accepted = self._logged(batch)
         accepted.write.mode("overwrite").partitionBy("day").parquet(f"{self.log_path}/batch_id={batch_id}")
         seen_before, final_before = self._progress_before(batch_id)
         # One scalar per micro-batch: the latest arrival time in it.

@@ -45,3 +45,14 @@ def test_job_matches_sql(spark, medium_dir, name):
     expected = duck(medium_dir, ORACLES[name])
     actual = JOBS[name](spark, medium_dir).toPandas()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same comparison over tables full of nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    expected = duck(odd, ORACLES[name])
+    actual = JOBS[name](spark, odd).toPandas()
+    assert_same_rows(actual, expected)
