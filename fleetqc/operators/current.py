@@ -2,17 +2,24 @@
 
 Telemetry arrives with repeats, late rows and corrected re-sends; failure
 records are saved in versions.  These operators keep the latest arrival per
-natural key.  Both are one hash aggregation on a fine-grained key, so no key
-holds more than a handful of rows and the work spreads evenly whatever the
-skew between panels.
+natural key.  The key is fine-grained, so no key holds more than a handful of
+rows and the work spreads evenly whatever the skew between panels.
+
+Repeats are a few percent of the rows, so reducing before the shuffle saves
+little.  The telemetry deduplication therefore shuffles on the key first and
+keeps the latest row of each key with a row-number window on the reduce side.
+With ``range_blocks`` the shuffle is a range partitioning on ``(panel_id,
+timestamp)``: the output is then already cut into ordered blocks, sorted, for
+:func:`fleetqc.operators.sequence.ordered_blocks` with ``presorted=True``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import nan_to_null
+from fleetqc.session import block_count
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
@@ -29,13 +36,26 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     )
 
 
-def current_readings(panel_performance: DataFrame) -> DataFrame:
+READING_KEYS = ["panel_id", "timestamp"]
+
+
+def latest_by_window(df: DataFrame, keys: list[str], version: str, range_blocks: int | None = None) -> DataFrame:
+    """One row per key, the greatest ``version`` winning, shuffled on the key first."""
+    n = range_blocks or block_count(df.sparkSession)
+    shuffled = df.repartitionByRange(n, *keys) if range_blocks else df.repartition(n, *keys)
+    newest = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return shuffled.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def current_readings(panel_performance: DataFrame, range_blocks: int | None = None) -> DataFrame:
     """One current reading per (panel_id, timestamp), the latest ``received_at`` winning.
 
     NaN power or efficiency becomes NULL; every other value passes unchanged,
-    including negative power and clock-reset timestamps.
+    including negative power and clock-reset timestamps.  With
+    ``range_blocks`` the result is range-partitioned and sorted by
+    (panel_id, timestamp).
     """
-    latest = latest_per_key(panel_performance, ["panel_id", "timestamp"], "received_at")
+    latest = latest_by_window(panel_performance, READING_KEYS, "received_at", range_blocks)
     return latest.withColumns(
         {
             "power_output_kw": nan_to_null("power_output_kw"),

@@ -33,18 +33,23 @@ _LOCAL_BITS = 33
 _INTERNAL = ("_block", "_core", "_pos")
 
 
-def _ranked(df: DataFrame, keys: list[str], blocks: int | None) -> tuple[DataFrame, DataFrame]:
+def _ranked(
+    df: DataFrame, keys: list[str], blocks: int | None, presorted: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Range-partition and sort by ``keys``; number rows within blocks; checkpoint.
 
-    Returns the rows with ``_block``, ``_pos`` (1-based global position) and
-    the block table ``(_block, _n, _start, _ord)``.
+    With ``presorted`` the frame is already range-partitioned by ``keys`` (as
+    :func:`fleetqc.operators.current.current_readings` leaves it with
+    ``range_blocks``), so only the sort within partitions remains.  Returns the
+    rows with ``_block``, ``_pos`` (1-based global position) and the block
+    table ``(_block, _n, _start, _ord)``.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n_blocks = blocks or block_count(spark)
+    ranged = df if presorted else df.repartitionByRange(n_blocks, *keys)
     ranged = (
-        df.repartitionByRange(n_blocks, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -79,6 +84,7 @@ def ordered_blocks(
     before: int = 0,
     after: int = 0,
     blocks: int | None = None,
+    presorted: bool = False,
 ) -> DataFrame:
     """Cut the order ``(by..., order_by...)`` into blocks and add halo rows.
 
@@ -90,7 +96,7 @@ def ordered_blocks(
     total order, across groups.
     """
     keys = [*by, *order_by]
-    rows, table = _ranked(df, keys, blocks)
+    rows, table = _ranked(df, keys, blocks, presorted)
     payload = [*df.columns, "_block", "_pos"]
     core = rows.select(*payload, F.lit(True).alias("_core"))
     if before <= 0 and after <= 0:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import moments, nan_to_null
@@ -95,19 +95,24 @@ def with_moving_range(
     by: Sequence[str] = (),
     value: str = "value",
     keep_position: bool = False,
+    presorted: bool = False,
 ) -> DataFrame:
-    """Add ``moving_range = |x - previous x|`` within each group; NULL for the first value."""
-    framed = ordered_blocks(series, order_by, by, before=1)
+    """Add ``moving_range = |x - previous x|`` within each group; NULL for the first value.
+
+    ``presorted`` says the series is already range-partitioned and sorted by
+    ``(by..., order_by...)``, which saves a shuffle.
+    """
+    framed = ordered_blocks(series, order_by, by, before=1, presorted=presorted)
     w = block_window(order_by, by)
     framed = framed.withColumn("moving_range", F.abs(F.col(value) - F.lag(value).over(w)))
     return core_rows(framed, keep_position)
 
 
 def individuals_limits(
-    series: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), value: str = "value"
+    series: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), value: str = "value", presorted: bool = False
 ) -> DataFrame:
     """Per group: ``n, cl, std_dev, mean_moving_range, ucl, lcl`` of the individuals chart."""
-    return _limits_from(with_moving_range(series, order_by, by, value), by, value)
+    return _limits_from(with_moving_range(series, order_by, by, value, presorted=presorted), by, value)
 
 
 def control_chart(
@@ -116,13 +121,14 @@ def control_chart(
     by: Sequence[str] = (),
     value: str = "value",
     keep_position: bool = False,
+    presorted: bool = False,
 ) -> DataFrame:
     """Every value with its group's individuals limits and ``out_of_control``.
 
     A value strictly above UCL or strictly below LCL is out of control; a value
     on a limit is not, and NULL limits flag nothing.
     """
-    rows = with_moving_range(series, order_by, by, value, keep_position)
+    rows = with_moving_range(series, order_by, by, value, keep_position, presorted)
     limits = _limits_from(rows, by, value).select(*by, "cl", "ucl", "lcl")
     charted = attach(rows, limits, by)
     return charted.withColumn("out_of_control", beyond(F.col(value), F.col("ucl"), F.col("lcl")))
@@ -139,9 +145,10 @@ def with_rolling_range(
     by: Sequence[str] = (),
     value: str = "value",
     span: int = RANGE_SPAN,
+    presorted: bool = False,
 ) -> DataFrame:
     """Add ``rolling_range``: max minus min of each full window of ``span`` values, else NULL."""
-    framed = ordered_blocks(series, order_by, by, before=span - 1)
+    framed = ordered_blocks(series, order_by, by, before=span - 1, presorted=presorted)
     frame = block_window(order_by, by).rowsBetween(-(span - 1), 0)
     full = F.count(F.col(value)).over(frame) == span
     framed = framed.withColumn(
@@ -151,10 +158,10 @@ def with_rolling_range(
 
 
 def range_limits(
-    series: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), value: str = "value"
+    series: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), value: str = "value", presorted: bool = False
 ) -> DataFrame:
     """``CL = mean`` rolling range, ``UCL = 2.114 CL``, ``LCL = 0``; groups of 5 or more values."""
-    rows = with_rolling_range(series, order_by, by, value)
+    rows = with_rolling_range(series, order_by, by, value, presorted=presorted)
     stats = rows.groupBy(*by).agg(*moments(value), F.avg("rolling_range").alias("cl"))
     return stats.where(F.col("n") >= RANGE_SPAN).select(
         *by,
@@ -172,6 +179,7 @@ def run_rule_hits(
     by: Sequence[str] = (),
     value: str = "value",
     baseline: DataFrame | None = None,
+    presorted: bool = False,
 ) -> DataFrame:
     """Per value, how many rule windows contain it, for the four run rules.
 
@@ -189,7 +197,7 @@ def run_rule_hits(
     given.  The output also carries ``cl``, ``std_dev``, ``ucl`` and ``lcl``.
     """
     reach = RULE_RUN - 1
-    framed = ordered_blocks(series, order_by, by, before=reach, after=reach)
+    framed = ordered_blocks(series, order_by, by, before=reach, after=reach, presorted=presorted)
     w = block_window(order_by, by)
     v = F.col(value)
     framed = framed.withColumn("_prev", F.lag(value).over(w)).withColumn(
@@ -276,47 +284,88 @@ def revised_individuals_limits(
     by: Sequence[str],
     value: str = "value",
     max_rounds: int = 10,
+    presorted: bool = False,
 ) -> DataFrame:
     """Individuals limits revised by removing out-of-control values until none remain.
 
     A round computes the limits of each group's kept values (moving ranges
     between values adjacent among those kept) and removes the values strictly
     outside.  A group stops after a round that removes nothing, or after
-    ``max_rounds`` rounds that removed something.  Only groups that removed
-    values in the last round are recomputed; each round's survivors are
-    checkpointed to the shared folder, so the lineage stays short.
+    ``max_rounds`` rounds that removed something.
+
+    The series is cut into ordered blocks once, then hash-partitioned by
+    (group, block), sorted and checkpointed; the checkpoint keeps that
+    partitioning, so the rounds run their windows and joins without moving the
+    rows again.  The previous kept value of a block's first row comes from a
+    small per-block table of last kept values.  Each round works only on the
+    groups that removed values in the round before; the others are final.
 
     Output per group: ``rounds``, ``n_kept``, ``cl``, ``ucl``, ``lcl``.
     """
     if not by:
         raise ValueError("revised_individuals_limits needs group keys")
-    keys = [*by, *order_by]
-    active = series.checkpoint(eager=True)
-    settled = None
+    by = list(by)
+    order_by = list(order_by)
+    part = [*by, "_block"]
+    framed = ordered_blocks(series, order_by, by, presorted=presorted)
+    data = (
+        framed.select(*by, *order_by, value, "_block", "_pos", F.lit(True).alias("_kept"))
+        .repartition(*part)
+        .sortWithinPartitions(*part, *order_by)
+        .checkpoint(eager=True)
+    )
+    in_block = Window.partitionBy(*part).orderBy(*order_by)
+    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.col("_kept")
+
+    def limits_of(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        tails = rows.where(kept).groupBy(*part).agg(F.max_by(value, "_pos").alias("_tail"))
+        carry = tails.select(*part, F.last("_tail", ignorenulls=True).over(earlier_blocks).alias("_carry"))
+        prev = F.coalesce(
+            F.last(F.when(kept, F.col(value)), ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+            F.col("_carry"),
+        )
+        with_mr = rows.join(carry, part, "left").withColumn("moving_range", F.when(kept, F.abs(F.col(value) - prev)))
+        limits = _limits_from(with_mr.where(kept), by, value)
+        return with_mr.drop("_carry", "moving_range"), limits, carry.select(*part)
+
     removals = None
+    settled = []
+    active = data
     for round_no in range(1, max_rounds + 1):
-        charted = control_chart(active, order_by, by, value)
-        out = charted.where(F.col("out_of_control")).select(*keys).checkpoint(eager=True)
-        if out.isEmpty():
+        rows, limits, block_keys = limits_of(active)
+        # One row per active group: small, fixed so that later rounds do not recompute it.
+        limits = limits.checkpoint(eager=True)
+        per_block = block_keys.join(limits.select(*by, "cl", "ucl", "lcl"), by)
+        flagged = rows.join(per_block, part, "left").withColumn(
+            "_out", kept & F.coalesce((F.col(value) > F.col("ucl")) | (F.col(value) < F.col("lcl")), F.lit(False))
+        )
+        flagged = flagged.drop("cl", "ucl", "lcl").checkpoint(eager=True)
+        touched = flagged.where(F.col("_out")).select(*by).distinct().checkpoint(eager=True)
+        if touched.isEmpty():
+            settled.append(limits)
+            active = None
             break
-        touched = out.select(*by).distinct().withColumn("_round", F.lit(round_no))
-        removals = touched if removals is None else removals.unionByName(touched)
-        survivors = active.join(out, keys, "left_anti")
-        finished = active.join(touched.select(*by), list(by), "left_anti")
-        settled = finished if settled is None else settled.unionByName(finished)
-        active = survivors.join(touched.select(*by), list(by), "left_semi").checkpoint(eager=True)
-    kept = active if settled is None else settled.unionByName(active)
-    limits = individuals_limits(kept, order_by, by, value)
+        # Groups that removed nothing are final; only the others go on.
+        settled.append(limits.join(touched, by, "left_anti"))
+        tagged = touched.withColumn("_round", F.lit(round_no))
+        removals = tagged if removals is None else removals.unionByName(tagged)
+        active = flagged.join(touched, by, "left_semi").withColumn("_kept", kept & ~F.col("_out")).drop("_out")
+    if active is not None:
+        settled.append(limits_of(active)[1])
+    limits = settled[0]
+    for more in settled[1:]:
+        limits = limits.unionByName(more)
     if removals is None:
-        return limits.select(*by, F.lit(0).alias("rounds"), F.col("n").alias("n_kept"), "cl", "ucl", "lcl")
-    rounds = removals.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("rounds"))
+        rounds = limits.select(*by, F.lit(0).alias("rounds"))
+    else:
+        rounds = removals.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("rounds"))
     limited = join_keys(limits, rounds, by, "left")
     return limited.select(
         *by,
-        F.coalesce(F.col("rounds"), F.lit(0)).alias("rounds"),
+        F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"),
         F.col("n").alias("n_kept"),
         "cl",
         "ucl",
         "lcl",
     )
-

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetqc.functions.columns import ntz
 from fleetqc.operators.current import current_failures, current_readings
 from fleetqc.operators.spc import value_series
+from fleetqc.session import block_count
 from fleetqc.sources.tables import read_table
 
 PANEL_ORDER = ["timestamp"]
@@ -27,9 +28,15 @@ def failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_failures(read_table(spark, tables_dir, "failure_events"))
 
 
-def power_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per panel, the non-null power of current readings: ``panel_id, timestamp, value``."""
-    return value_series(readings(spark, tables_dir), "power_output_kw", ["panel_id", "timestamp"])
+def power_series(spark: SparkSession, tables_dir: str, ranged: bool = False) -> DataFrame:
+    """Per panel, the non-null power of current readings: ``panel_id, timestamp, value``.
+
+    With ``ranged`` the series comes range-partitioned and sorted by
+    (panel_id, timestamp), ready for the ordered operators with ``presorted``.
+    """
+    raw = read_table(spark, tables_dir, "panel_performance")
+    current = current_readings(raw, range_blocks=block_count(spark) if ranged else None)
+    return value_series(current, "power_output_kw", ["panel_id", "timestamp"])
 
 
 def baseline_cut() -> F.Column:

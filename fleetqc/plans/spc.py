@@ -16,35 +16,35 @@ def xbar_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moving range of consecutive power readings of each panel in time order."""
-    rows = spc.with_moving_range(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    rows = spc.with_moving_range(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return rows.select("panel_id", "timestamp", "value", "moving_range")
 
 
 def individuals_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-panel individuals limits of power output from the mean moving range."""
-    return spc.individuals_limits(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    return spc.individuals_limits(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
 
 
 def rolling_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Range of every full, overlapping five-reading window of each panel's power."""
-    rows = spc.with_rolling_range(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    rows = spc.with_rolling_range(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return rows.where(F.col("rolling_range").isNotNull()).select("panel_id", "timestamp", "rolling_range")
 
 
 def range_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-panel range chart limits from overlapping five-reading ranges."""
-    return spc.range_limits(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    return spc.range_limits(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
 
 
 def control_chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every power reading with its panel's individuals limits and out-of-control flag."""
-    rows = spc.control_chart(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    rows = spc.control_chart(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return rows.select("panel_id", "timestamp", "value", "cl", "ucl", "lcl", "out_of_control")
 
 
 def out_of_control_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each panel's power limits and its number of out-of-control readings."""
-    rows = spc.control_chart(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    rows = spc.control_chart(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return rows.groupBy("panel_id").agg(
         F.count("value").alias("n"),
         F.max("cl").alias("cl"),
@@ -54,16 +54,16 @@ def out_of_control_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def baseline_limits(series: DataFrame) -> DataFrame:
+def baseline_limits(series: DataFrame, presorted: bool = False) -> DataFrame:
     """Individuals limits per panel from readings before 1 July 2023, held fixed."""
     before = series.where(F.col("timestamp") < baseline_cut())
-    return spc.individuals_limits(before, PANEL_ORDER, PANEL_KEYS)
+    return spc.individuals_limits(before, PANEL_ORDER, PANEL_KEYS, presorted=presorted)
 
 
 def baseline_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-half 2023 power readings beyond limits fixed from the first-half baseline."""
-    series = power_series(spark, tables_dir)
-    limits = baseline_limits(series).where(F.col("ucl").isNotNull() & F.col("lcl").isNotNull())
+    series = power_series(spark, tables_dir, ranged=True)
+    limits = baseline_limits(series, presorted=True).where(F.col("ucl").isNotNull() & F.col("lcl").isNotNull())
     monitored = series.where(F.col("timestamp") >= baseline_cut())
     joined = monitored.join(limits.select("panel_id", "ucl", "lcl"), "panel_id")
     return joined.where((F.col("value") > F.col("ucl")) | (F.col("value") < F.col("lcl"))).select(
@@ -77,7 +77,7 @@ def fleet_individuals_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     Moving ranges span panel boundaries, as the fleet chart has always drawn them.
     """
     rows = spc.control_chart(
-        power_series(spark, tables_dir), ["panel_id", "timestamp"], by=[], keep_position=True
+        power_series(spark, tables_dir, ranged=True), ["panel_id", "timestamp"], by=[], keep_position=True, presorted=True
     )
     return rows.select(
         F.col("_pos").alias("position"),
@@ -94,11 +94,11 @@ def fleet_individuals_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revised_individuals_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-panel individuals limits after repeatedly removing out-of-control readings."""
-    return spc.revised_individuals_limits(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    return spc.revised_individuals_limits(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spc.run_rule_hits(power_series(spark, tables_dir), PANEL_ORDER, PANEL_KEYS)
+    return spc.run_rule_hits(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
 
 
 def same_side_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
