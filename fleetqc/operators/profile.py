@@ -18,7 +18,10 @@ from fleetqc.operators.sequence import ordered_blocks
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 APPROX_ACCURACY = 10000
-APPROX_DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation.  0.0075 selects 2^15 registers
+# (about 0.57% standard error), so a 2% error bound holds at 3.5 standard
+# errors; small counts fall in the exact-like linear-counting range.
+APPROX_DISTINCT_RSD = 0.0075
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

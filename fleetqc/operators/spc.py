@@ -17,7 +17,9 @@ Limits follow the usual Six Sigma shop formulas:
 Every ordered computation goes through :mod:`fleetqc.operators.sequence`, so a
 panel with a tenth of the fleet's rows, or a fleet-wide series, is split over
 many tasks.  Group statistics are plain aggregations and combine partially
-before the shuffle.
+before the shuffle; they return to the rows through a join on (group, block),
+which moves only the small side.  Group keys must be present: rows whose
+group key is NULL belong to no series.
 """
 
 from __future__ import annotations
@@ -49,14 +51,29 @@ def value_series(df: DataFrame, value: str | Column, keys: Sequence[str], name:
     return df.select(*keys, nan_to_null(v).alias(name)).where(F.col(name).isNotNull())
 
 
-def attach(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach per-group statistics to rows; NULL group keys match.
+def keyed(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows with every group key present; a reading without a panel or site is in no series."""
+    cond = None
+    for k in by:
+        term = F.col(k).isNotNull()
+        cond = term if cond is None else cond & term
+    return series if cond is None else series.where(cond)
 
-    With ``by=[]`` the statistics are one row, a scalar broadcast to every row.
+
+def attach_to_blocks(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach per-group statistics to rows that carry ``_block``, without moving the rows.
+
+    After a block window the rows are hash-partitioned by ``(by..., _block)``.
+    The statistics are expanded to one row per group and block, a table about
+    the size of the group count, and joined on ``(by..., _block)``.  Only
+    that small side is shuffled, and a group holding a tenth of the rows
+    causes no skew.
     """
-    if by:
-        return join_keys(rows, stats, by, "left")
-    return rows.crossJoin(F.broadcast(stats))
+    if not by:
+        return rows.crossJoin(F.broadcast(stats))
+    blocks = rows.select(*by, "_block").distinct()
+    per_block = blocks.join(stats, list(by))
+    return rows.join(per_block, [*by, "_block"], "left")
 
 
 def _limits_from(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -77,7 +94,7 @@ def _limits_from(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def xbar_limits(series: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
     """``CL = mean``, ``CL +/- 0.577 s``; ``s`` of 0 or NULL uses 0.001 for the limits."""
-    stats = series.groupBy(*by).agg(*moments(value))
+    stats = keyed(series, by).groupBy(*by).agg(*moments(value))
     s = F.when(F.col("std_dev") > 0, F.col("std_dev")).otherwise(F.lit(XBAR_FLOOR))
     return stats.select(
         *by,
@@ -102,12 +119,18 @@ def with_moving_range(
     ``presorted`` says the series is already range-partitioned and sorted by
     ``(by..., order_by...)``, which saves a shuffle.
     """
-    framed = ordered_blocks(series, order_by, by, before=1, presorted=presorted)
-    w = block_window(order_by, by)
-    framed = framed.withColumn("moving_range", F.abs(F.col(value) - F.lag(value).over(w)))
+    framed = _moving_range_blocks(series, order_by, by, value, presorted)
     return core_rows(framed, keep_position)
 
 
+def _moving_range_blocks(
+    series: DataFrame, order_by: Sequence[str], by: Sequence[str], value: str, presorted: bool
+) -> DataFrame:
+    framed = ordered_blocks(keyed(series, by), order_by, by, before=1, presorted=presorted)
+    w = block_window(order_by, by)
+    return framed.withColumn("moving_range", F.abs(F.col(value) - F.lag(value).over(w))).where(F.col("_core"))
+
+
 def individuals_limits(
     series: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), value: str = "value", presorted: bool = False
 ) -> DataFrame:
@@ -128,10 +151,11 @@ def control_chart(
     A value strictly above UCL or strictly below LCL is out of control; a value
     on a limit is not, and NULL limits flag nothing.
     """
-    rows = with_moving_range(series, order_by, by, value, keep_position, presorted)
+    rows = _moving_range_blocks(series, order_by, by, value, presorted)
     limits = _limits_from(rows, by, value).select(*by, "cl", "ucl", "lcl")
-    charted = attach(rows, limits, by)
-    return charted.withColumn("out_of_control", beyond(F.col(value), F.col("ucl"), F.col("lcl")))
+    charted = attach_to_blocks(rows, limits, by)
+    charted = charted.withColumn("out_of_control", beyond(F.col(value), F.col("ucl"), F.col("lcl")))
+    return core_rows(charted, keep_position)
 
 
 def beyond(value: Column, ucl: Column, lcl: Column) -> Column:
@@ -148,7 +172,7 @@ def with_rolling_range(
     presorted: bool = False,
 ) -> DataFrame:
     """Add ``rolling_range``: max minus min of each full window of ``span`` values, else NULL."""
-    framed = ordered_blocks(series, order_by, by, before=span - 1, presorted=presorted)
+    framed = ordered_blocks(keyed(series, by), order_by, by, before=span - 1, presorted=presorted)
     frame = block_window(order_by, by).rowsBetween(-(span - 1), 0)
     full = F.count(F.col(value)).over(frame) == span
     framed = framed.withColumn(
@@ -197,7 +221,7 @@ def run_rule_hits(
     given.  The output also carries ``cl``, ``std_dev``, ``ucl`` and ``lcl``.
     """
     reach = RULE_RUN - 1
-    framed = ordered_blocks(series, order_by, by, before=reach, after=reach, presorted=presorted)
+    framed = ordered_blocks(keyed(series, by), order_by, by, before=reach, after=reach, presorted=presorted)
     w = block_window(order_by, by)
     v = F.col(value)
     framed = framed.withColumn("_prev", F.lag(value).over(w)).withColumn(
@@ -209,7 +233,7 @@ def run_rule_hits(
         )
     else:
         stats = baseline.select(*by, "cl", "std_dev", "ucl", "lcl")
-    framed = attach(framed, stats, by)
+    framed = attach_to_blocks(framed, stats, by)
     cl, s = F.col("cl"), F.col("std_dev")
     framed = framed.withColumns(
         {
