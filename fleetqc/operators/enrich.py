@@ -273,3 +273,35 @@ def with_repair_schedule(failures: DataFrame) -> DataFrame:
         expected.alias("expected_repair_date"),
         F.when(F.col("repair_date").isNotNull(), F.col("repair_date") == expected).alias("date_matches"),
     )
+
+
+def degradation_rates(readings: DataFrame) -> DataFrame:
+    """Per panel, the fitted loss of daylight efficiency with age against its type's nominal rate.
+
+    The slope of efficiency on ``panel_age_months`` comes from one
+    aggregation (sample covariance over sample variance).  With the model
+    ``base * (1 - rate * age / 12)``, the observed yearly rate is
+    ``-12 * slope / base``.  Panels without spread in age have no slope.
+    """
+    rows = readings.where(
+        (F.col("irradiance_w_m2") > DAYLIGHT_IRRADIANCE)
+        & F.col("efficiency_percent").isNotNull()
+        & F.col("panel_age_months").isNotNull()
+        & F.col("panel_type").isin(*PANEL_BASE_EFFICIENCY)
+    )
+    fitted = rows.groupBy("panel_id", "panel_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_samp("panel_age_months", "efficiency_percent"), F.var_samp("panel_age_months")).alias("slope_per_month"),
+    )
+    base = lookup("panel_type", PANEL_BASE_EFFICIENCY)
+    nominal = lookup("panel_type", PANEL_DEGRADATION_RATE)
+    observed = -12.0 * F.col("slope_per_month") / base
+    return fitted.select(
+        "panel_id",
+        "panel_type",
+        "n",
+        "slope_per_month",
+        observed.alias("observed_rate_per_year"),
+        nominal.alias("nominal_rate_per_year"),
+        (observed - nominal).alias("excess_rate_per_year"),
+    )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import moments, nan_to_null
 from fleetqc.functions.frames import join_keys
-from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks
+from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks, running_total
 
 XBAR_FACTOR = 0.577
 XBAR_FLOOR = 0.001
@@ -393,3 +393,34 @@ def revised_individuals_limits(
         "ucl",
         "lcl",
     )
+
+
+def constant_runs(
+    series: DataFrame,
+    order_by: Sequence[str],
+    by: Sequence[str],
+    value: str = "value",
+    min_length: int = 8,
+    presorted: bool = False,
+) -> DataFrame:
+    """Runs of at least ``min_length`` consecutive equal, non-zero values: a stuck sensor.
+
+    Change points (a value different from the one before it) are numbered
+    with a running total over the group's order, so a run may span any
+    number of blocks; the runs are then plain aggregates.  Output per run:
+    ``by..., value, run_start, run_end, readings``.
+    """
+    framed = ordered_blocks(keyed(series, by), order_by, by, before=1, presorted=presorted)
+    w = block_window(order_by, by)
+    prev = F.lag(value).over(w)
+    changes = framed.withColumn("_change", F.when(prev.isNull() | (F.col(value) != prev), 1).otherwise(0))
+    changes = core_rows(changes)
+    numbered = running_total(changes, "_change", order_by, by, name="_run")
+    at = order_by[0]
+    runs = numbered.groupBy(*by, "_run").agg(
+        F.max(value).alias("value"),
+        F.min(at).alias("run_start"),
+        F.max(at).alias("run_end"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    return runs.where((F.col("readings") >= min_length) & (F.col("value") != 0)).drop("_run")

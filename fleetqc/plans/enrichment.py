@@ -102,3 +102,8 @@ def warranty_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("repair_cost_usd").alias("total_cost"),
         F.sum(F.col("repair_cost_usd") * share).alias("warranty_exposure"),
     )
+
+
+def panel_degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each panel's fitted yearly efficiency loss against its type's nominal degradation rate."""
+    return enrich.degradation_rates(readings(spark, tables_dir))

@@ -129,3 +129,19 @@ def cost_step_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preventable_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair cost per site weighted by how preventable each root cause is."""
     return cost.preventable_cost(failures(spark, tables_dir), by=["site_id"])
+
+
+def pareto_failure_types_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failure-type Pareto ranking computed separately for every site."""
+    ranked = pareto.pareto_by_count(
+        failures(spark, tables_dir), normalize_failure_type("failure_type"), by=["site_id"], name="failure_type"
+    )
+    return ranked.select(
+        "site_id", "failure_type", F.col("count").alias("failure_count"), F.col("rank").cast("int").alias("rank"), "cumulative_count", "cumulative_pct"
+    )
+
+
+def mtbf_by_failure_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time between failures of each normalized failure type across the fleet."""
+    typed = failures(spark, tables_dir).withColumn("failure_type", normalize_failure_type("failure_type"))
+    return reliability.mtbf(typed.where(F.col("failure_type").isNotNull()), by=["failure_type"])

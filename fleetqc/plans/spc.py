@@ -123,3 +123,9 @@ def two_of_three_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and flagged readings of all four run rules for every panel."""
     return spc.rule_counts(_hits(spark, tables_dir), PANEL_KEYS)
+
+
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of eight or more identical non-zero power readings of a panel: a stuck sensor."""
+    runs = spc.constant_runs(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
+    return runs.select("panel_id", "value", "run_start", "run_end", "readings")

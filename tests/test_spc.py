@@ -112,3 +112,10 @@ def test_fleet_series_spans_panels(spark):
     rows = spc.control_chart(df, ["panel_id", "timestamp"], [], keep_position=True).orderBy("_pos").collect()
     assert [r._pos for r in rows] == [1, 2, 3, 4]
     assert [r.moving_range for r in rows] == [None, 1.0, 3.0, 0.0]
+
+
+def test_constant_runs_span_blocks_and_skip_zero(spark):
+    values = [0.217] * 30 + [0.1, 0.2] + [0.0] * 10 + [0.5] * 8 + [0.4] * 7 + [0.3, None, 0.3, 0.3, 0.3, 0.3, 0.3, 0.3, 0.3]
+    runs = spc.constant_runs(series(spark, values), ["timestamp"], ["panel_id"]).orderBy("run_start").collect()
+    assert [(r.value, r.readings) for r in runs] == [(0.217, 30), (0.5, 8), (0.3, 8)]
+    assert runs[0].run_start == T0 and runs[0].run_end == T0 + dt.timedelta(hours=6 * 29)
