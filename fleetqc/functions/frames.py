@@ -33,3 +33,13 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         cols += [renamed[c] for c in renamed.columns if not c.startswith("_r_") or c[3:] not in keys]
         return joined.select(*cols)
     raise ValueError(f"unsupported join type {how!r}")
+
+
+def with_scalar_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row frame (a global aggregate) to every row of ``df``.
+
+    ``row`` must be a global aggregation, which has exactly one row, so the
+    broadcast is bounded by construction; it plays the role of a scalar
+    subquery whose value every row needs.
+    """
+    return df.crossJoin(F.broadcast(row))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import INF, moments, signed_ratio
-from fleetqc.functions.frames import join_keys
+from fleetqc.functions.frames import join_keys, with_scalar_row
 
 EFFICIENCY_LSL = 15.0
 EFFICIENCY_USL = 22.0
@@ -128,7 +128,7 @@ def histogram(
 def _attach(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         return join_keys(rows, stats, by, "left")
-    return rows.crossJoin(F.broadcast(stats))
+    return with_scalar_row(rows, stats)
 
 
 def normal_overlay(
@@ -156,7 +156,7 @@ def normal_overlay(
     curve = curve.withColumn("x", x).withColumn("_f", F.exp(-z * z / 2))
     peak = curve.groupBy(*by).agg(F.max("_f").alias("_peak"))
     scaled = join_keys(join_keys(curve, peak, by, "inner"), tallest, by, "inner") if by else (
-        curve.crossJoin(F.broadcast(peak)).crossJoin(F.broadcast(tallest))
+        with_scalar_row(with_scalar_row(curve, peak), tallest)
     )
     return scaled.select(
         *by,

@@ -213,18 +213,32 @@ def with_weather_residuals(weather: DataFrame) -> DataFrame:
 
 
 def weather_range_violations(weather: DataFrame, by: tuple[str, ...] = ("site_id",)) -> DataFrame:
-    """Per group and checked column: non-null values, and those outside the valid range or set."""
+    """Per site and checked weather column: non-null values, and those outside the valid range or set."""
+    return range_violations(weather, WEATHER_RANGES, {"weather_condition": WEATHER_CONDITIONS}, by)
+
+
+def range_violations(
+    df: DataFrame,
+    ranges: dict[str, tuple[float, float]],
+    allowed: dict[str, tuple[str, ...]] | None = None,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per group and column: ``checked`` non-null values and ``violations`` among them.
+
+    A value violates its column's inclusive ``ranges`` entry, or is not one of
+    its ``allowed`` values (compared exactly).  One aggregation, then one row
+    per column.
+    """
+    allowed = allowed or {}
     aggs = []
-    for column, (lo, hi) in WEATHER_RANGES.items():
+    for column, (lo, hi) in ranges.items():
         c = F.col(column)
         aggs += [F.count(c).alias(f"{column}__checked"), F.count_if((c < lo) | (c > hi)).alias(f"{column}__violations")]
-    cond = F.col("weather_condition")
-    aggs += [
-        F.count(cond).alias("weather_condition__checked"),
-        F.count_if(~cond.isin(*WEATHER_CONDITIONS)).alias("weather_condition__violations"),
-    ]
-    per_group = weather.groupBy(*by).agg(*aggs)
-    names = [*WEATHER_RANGES, "weather_condition"]
+    for column, values in allowed.items():
+        c = F.col(column)
+        aggs += [F.count(c).alias(f"{column}__checked"), F.count_if(~c.isin(*values)).alias(f"{column}__violations")]
+    per_group = df.groupBy(*by).agg(*aggs)
+    names = [*ranges, *allowed]
     stacked = F.explode(
         F.array(
             *[
@@ -305,3 +319,36 @@ def degradation_rates(readings: DataFrame) -> DataFrame:
         nominal.alias("nominal_rate_per_year"),
         (observed - nominal).alias("excess_rate_per_year"),
     )
+
+
+def time_grid(
+    df: DataFrame,
+    by: list[str],
+    start: str,
+    end: str,
+    step: str = "1 hour",
+) -> DataFrame:
+    """A regular grid per key from its ``start`` to its ``end`` column, both included.
+
+    ``df`` holds one row per key with the two timestamp columns (for example
+    each panel's first and last reading, or its installation date and the end
+    of the year); rows whose start is after their end give no slots.
+    Left-join readings to the grid to see missing slots.
+    """
+    s, e = F.col(start).cast("timestamp_ntz"), F.col(end).cast("timestamp_ntz")
+    slots = F.when(s <= e, F.sequence(s, e, F.expr(f"INTERVAL {step}")))
+    return df.select(*by, F.explode(slots).alias("slot"))
+
+
+def with_cyclic_baseline(
+    df: DataFrame, ts: str, base: float | str, name: str, seasonal_amplitude: float = 0.2, daily: float = 0.3
+) -> DataFrame:
+    """Add ``name`` = ``base * S(seasonal) * D(daily)`` for the timestamp ``ts``.
+
+    ``S(a) = 1 + a sin(2 pi (day of year - 80) / 365)``; ``D(b) = 1 + b sin(pi (hour - 6) / 12)``
+    for hours 6 to 18 and 1 at night.
+    """
+    b = F.col(base) if isinstance(base, str) else F.lit(float(base))
+    h = F.hour(ts)
+    day = F.when((h >= 6) & (h <= 18), 1 + daily * F.sin(math.pi * (h - 6) / 12.0)).otherwise(F.lit(1.0))
+    return df.withColumn(name, b * seasonal(F.dayofyear(ts), seasonal_amplitude) * day)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from fleetqc.functions.frames import with_scalar_row
 from fleetqc.operators.sequence import ordered_blocks
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
@@ -189,7 +190,7 @@ def data_quality(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[st
         distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         distinct_keys = df.select(*keys[name]).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
         # Three one-row aggregates side by side.
-        row = sizes.crossJoin(distinct_rows).crossJoin(distinct_keys)
+        row = with_scalar_row(with_scalar_row(sizes, distinct_rows), distinct_keys)
         parts.append(row.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows", "distinct_keys", "null_cells"))
     return _union(parts)
 
@@ -206,7 +207,7 @@ def distinct_counts(readings: DataFrame, failures: DataFrame, failure_type: F.Co
     failed = failures.agg(
         count_of("panel_id").alias("affected_panels"), count_of(failure_type).alias("failure_types")
     )
-    return telemetry.crossJoin(failed).select(
+    return with_scalar_row(telemetry, failed).select(
         *[F.col(c).cast("long").alias(c) for c in ("panels", "sites", "affected_panels", "failure_types")]
     )
 

@@ -7,9 +7,9 @@ differencing, so a NULL reading neither breaks nor creates a moving range.
 Limits follow the usual Six Sigma shop formulas:
 
 * x-bar: ``CL = mean``, ``CL +/- 0.577 s``.  The A2 factor is applied to the
-  sample standard deviation of single readings, without subgroups, as the
-  original quality tool did; about half of normal data falls outside these
-  limits, so charts default to the individuals limits.
+  sample standard deviation of single readings, without subgroups; about
+  half of normal data falls outside these narrow limits, so charts use the
+  individuals limits.
 * individuals: ``CL +/- 2.66 mean(MR)``; a mean moving range of 0 or NULL is
   replaced by ``s / 1.128``.
 * range: ``CL = mean`` of overlapping five-value ranges, ``UCL = 2.114 CL``, ``LCL = 0``.
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import moments, nan_to_null
-from fleetqc.functions.frames import join_keys
+from fleetqc.functions.frames import join_keys, with_scalar_row
 from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks, running_total
 
 XBAR_FACTOR = 0.577
@@ -70,7 +70,7 @@ def attach_to_blocks(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> Da
     causes no skew.
     """
     if not by:
-        return rows.crossJoin(F.broadcast(stats))
+        return with_scalar_row(rows, stats)
     blocks = rows.select(*by, "_block").distinct()
     per_block = blocks.join(stats, list(by))
     return rows.join(per_block, [*by, "_block"], "left")

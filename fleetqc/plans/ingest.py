@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetqc.operators.current import current_failures as latest_failures
 from fleetqc.operators.current import current_readings as latest_readings
-from fleetqc.session import new_run_dir
+from fleetqc.session import block_count, new_run_dir
 from fleetqc.sources import crew_reports
 from fleetqc.sources.files import load_tables, read_csv, read_json, write_csv, write_json
 from fleetqc.sources.schemas import FAILURE_EVENTS, REQUIRED_COLUMNS
@@ -25,8 +25,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicate telemetry to one current row per panel and reading time; write the readings table."""
-    current = latest_readings(read_table(spark, tables_dir, "panel_performance"))
+    """Deduplicate telemetry to one current row per panel and reading time; write the readings table.
+
+    The table is written range-clustered by (panel_id, timestamp), so the
+    row-group statistics of its files let a scan for some panels or a time span
+    skip the rest.
+    """
+    current = latest_readings(read_table(spark, tables_dir, "panel_performance"), range_blocks=block_count(spark))
     return write_table(current, f"{new_run_dir(spark, 'current_readings')}/readings")
 
 

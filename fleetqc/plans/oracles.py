@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, kept beside the jobs as ``<query>.sql`` files.
+"""Plain SQL statements of what the jobs return, kept beside them as ``<job>.sql`` files.
 
 Each file states in plain SQL what one job returns, over the raw fleet tables
 registered as views under their table names.  The tests run both and compare.

@@ -74,7 +74,7 @@ def baseline_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_individuals_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fleet-wide power series in (panel_id, timestamp) order with global individuals limits.
 
-    Moving ranges span panel boundaries, as the fleet chart has always drawn them.
+    Moving ranges span panel boundaries: the fleet is charted as one process.
     """
     rows = spc.control_chart(
         power_series(spark, tables_dir, ranged=True), ["panel_id", "timestamp"], by=[], keep_position=True, presorted=True

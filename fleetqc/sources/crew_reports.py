@@ -11,6 +11,8 @@ history by event id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,25 @@ def parse_flag(c: Column) -> Column:
     return F.when(low.isin(*TRUE_TOKENS), F.lit(True)).when(low.isin(*FALSE_TOKENS), F.lit(False))
 
 
+def coerce_columns(
+    df: DataFrame,
+    dates: Sequence[str] = (),
+    numbers: Sequence[str] = (),
+    drop_bad_dates: bool = False,
+) -> DataFrame:
+    """Parse text columns in place: unparseable numbers and dates become NULL.
+
+    With ``drop_bad_dates`` rows whose date columns do not parse are dropped,
+    as the date-keyed analyses need.
+    """
+    out = df.withColumns({c: parse_date(clean_text(c)) for c in dates})
+    out = out.withColumns({c: parse_number(clean_text(c)) for c in numbers})
+    if drop_bad_dates:
+        for c in dates:
+            out = out.where(F.col(c).isNotNull())
+    return out
+
+
 def coerce_reports(raw: DataFrame) -> DataFrame:
     """Typed failure records from the uploaded text, one row per (source_file, line_no).
 

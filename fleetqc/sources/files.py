@@ -81,6 +81,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.json(path)
 
 
+def check_columns(spark: SparkSession, df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """``(column, present)`` for each required column, from the schema alone (no scan)."""
+    have = set(df.columns)
+    return spark.createDataFrame([(c, c in have) for c in required], "column string, present boolean")
+
+
 def load_tables(
     spark: SparkSession, tables_dir: str, required: Mapping[str, Sequence[str]]
 ) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -60,3 +60,13 @@ def test_merge_applies_reports_in_upload_order(spark):
     again = crew_reports.merge_reports(history, coerced)
     assert sorted(again.collect()) == sorted(crew_reports.merge_reports(history, coerced).collect())
     assert crew_reports.quarantine(raw(spark, rows), coerced).count() == 1
+
+
+def test_generic_coercion_and_column_check(spark):
+    from fleetqc.sources.files import check_columns
+
+    df = spark.createDataFrame([("2023-01-02", "$1,000.50"), ("junk", "n/a")], "d string, x string")
+    out = crew_reports.coerce_columns(df, dates=["d"], numbers=["x"], drop_bad_dates=True).collect()
+    assert [(r.d, r.x) for r in out] == [(dt.date(2023, 1, 2), 1000.5)]
+    present = {r.column: r.present for r in check_columns(spark, df, ["d", "y"]).collect()}
+    assert present == {"d": True, "y": False}

@@ -71,3 +71,18 @@ def test_maintenance_due_needs_the_maintenance_hour(spark):
         "panel_id string, timestamp timestamp_ntz, panel_age_months double",
     )
     assert [r.timestamp.hour for r in enrich.maintenance_due(df).collect()] == [10]
+
+
+def test_time_grid_includes_both_ends_and_skips_reversed_spans(spark):
+    keys = spark.createDataFrame(
+        [("P1", dt.datetime(2023, 1, 1, 0), dt.datetime(2023, 1, 1, 18)), ("P2", dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 1))],
+        "panel_id string, first timestamp_ntz, last timestamp_ntz",
+    )
+    slots = enrich.time_grid(keys, ["panel_id"], "first", "last", "6 hours").collect()
+    assert [r.slot.hour for r in slots] == [0, 6, 12, 18] and {r.panel_id for r in slots} == {"P1"}
+
+
+def test_cyclic_baseline(spark):
+    df = spark.createDataFrame([(dt.datetime(2023, 3, 21, 12),), (dt.datetime(2023, 3, 21, 0),)], "ts timestamp_ntz")
+    rows = enrich.with_cyclic_baseline(df, "ts", 100.0, "b").collect()
+    assert rows[0].b == pytest.approx(100 * 1.3, rel=1e-3) and rows[1].b == pytest.approx(100.0, rel=1e-3)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, over real tables."""
+"""Every job with a SQL statement of its result returns what DuckDB returns for it, over real tables."""
 
 from __future__ import annotations
 
