@@ -218,7 +218,9 @@ def run_rule_hits(
 
     The centre line and ``s`` are the group's exact mean and sample standard
     deviation, or the ``cl`` and ``std_dev`` columns of ``baseline`` when
-    given.  The output also carries ``cl``, ``std_dev``, ``ucl`` and ``lcl``.
+    given.  The output also carries ``cl``, ``std_dev``, ``ucl`` and ``lcl``,
+    the window-end flags ``end_<rule>`` and ``near_end`` (the value is among
+    its group's last six, which a stream keeps as state).
     """
     reach = RULE_RUN - 1
     framed = ordered_blocks(keyed(series, by), order_by, by, before=reach, after=reach, presorted=presorted)
@@ -271,6 +273,8 @@ def run_rule_hits(
             "end_seven_consecutive": F.col("_end_side") == 1,
             "end_trend": F.col("_end_trend") == 1,
             "end_two_of_three": F.col("_end_two") == 1,
+            # Among the group's last six values: fewer than six later values follow.
+            "near_end": F.count(F.lit(1)).over(w.rowsBetween(1, reach)) < reach,
         }
     )
     helpers = ["_prev", "_above", "_below", "_up", "_down", "_far", "_end_side", "_end_trend", "_end_two"]

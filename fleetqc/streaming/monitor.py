@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -154,9 +154,10 @@ def run_rules_sink(
             ).alias("rule"),
             F.col("timestamp").alias("end_timestamp"),
         )
-        newest = Window.partitionBy("panel_id").orderBy(F.col("timestamp").desc())
-        keep = series.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= RUN_REACH)
-        keep.select("panel_id", "timestamp", "value").write.mode("overwrite").parquet(f"{root}/tail/seq={seq}")
+        # The state for the next span: each panel's last six points, found by the block windows.
+        hits.where(F.col("near_end")).select("panel_id", "timestamp", "value").write.mode("overwrite").parquet(
+            f"{root}/tail/seq={seq}"
+        )
         return ends
 
     return FinalizingSink(spark, root, accept, emit, lateness)
