@@ -52,7 +52,7 @@ def spec_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.spec_compliance(_efficiency(spark, tables_dir), EFF, by=["site_id"])
 
 
-def readings_weather_hour(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+def _readings_weather_hour(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
     """Attach the site's weather of the reading's hour (left join; one match at most)."""
     weather = distinct_weather(read_table(spark, tables_dir, "environmental_data")).withColumnRenamed(
         "timestamp", "_hour"
@@ -67,7 +67,7 @@ def weather_efficiency_capability(spark: SparkSession, tables_dir: str) -> DataF
     day = _efficiency(spark, tables_dir).where(
         (F.col("irradiance_w_m2") > DAYLIGHT_IRRADIANCE) & F.col(EFF).isNotNull()
     )
-    joined = readings_weather_hour(spark, tables_dir, day.select("site_id", "timestamp", EFF))
+    joined = _readings_weather_hour(spark, tables_dir, day.select("site_id", "timestamp", EFF))
     conditioned = joined.select(normalize_condition("weather_condition").alias("weather_condition"), EFF).where(
         F.col("weather_condition").isNotNull()
     )
