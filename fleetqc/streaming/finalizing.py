@@ -84,6 +84,15 @@ class FinalizingSink:
         return self.spark.read.schema(self.log_schema).parquet(self.log_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read twice (logged, and scanned for its latest
+        # arrival); keep it for the duration of this call only.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         accepted = self._logged(batch)
         accepted.write.mode("overwrite").partitionBy("day").parquet(f"{self.log_path}/batch_id={batch_id}")
         seen_before, final_before = self._progress_before(batch_id)
