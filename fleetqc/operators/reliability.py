@@ -9,6 +9,7 @@ failures, and ``fallback_used`` says so.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -115,3 +116,58 @@ def mtbf_trend(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cumulative = F.sum("failure_count").over(running).alias("cumulative_failures")
     out = monthly.select(*by, "month", elapsed, cumulative)
     return out.withColumn("mtbf_trend_hours", HOURS_PER_MONTH * F.col("months_elapsed") / F.col("cumulative_failures"))
+
+
+def daily_availability(
+    failures: DataFrame,
+    panels: DataFrame,
+    sites: DataFrame,
+    start: "dt.date",
+    end: "dt.date",
+) -> DataFrame:
+    """Per site and day from ``start`` to ``end`` (both included): panel-hours available.
+
+    A failure takes its panel down from 00:00 of its failure date for
+    ``downtime_hours``; the lost hours are split over the days they cover,
+    so a failure fans out to at most ``downtime / 24 + 1`` days.  Panels in
+    service come from the registry as a running sum of installation (+1) and
+    decommissioning (-1) events per site, never a panel-by-day grid.
+    ``availability_pct = 100 * (1 - lost_hours / (24 * panels_in_service))``.
+    """
+    t0 = F.col("failure_date").cast("timestamp_ntz")
+    t1 = F.timestamp_add("MICROSECOND", (F.col("downtime_hours") * 3.6e9).cast("long"), t0)
+    down = failures.where(F.col("failure_date").isNotNull() & (F.col("downtime_hours") > 0)).select(
+        "site_id", t0.alias("_t0"), t1.alias("_t1")
+    )
+    days = down.withColumn("day", F.explode(F.sequence(F.to_date("_t0"), F.to_date("_t1"))))
+    day_start = F.col("day").cast("timestamp_ntz")
+    day_end = day_start + F.expr("INTERVAL 1 DAY")
+    overlap = F.expr("timestampdiff(MICROSECOND, greatest(_t0, cast(day AS timestamp_ntz)), least(_t1, cast(day AS timestamp_ntz) + INTERVAL 1 DAY))")
+    lost = days.where(day_start < F.col("_t1")).withColumn("_h", F.greatest(overlap, F.lit(0)) / 3.6e9)
+    lost = lost.where(day_end > F.col("_t0")).groupBy("site_id", "day").agg(F.sum("_h").alias("lost_hours"))
+    events = panels.where(F.col("installation_date").isNotNull()).select(
+        "site_id", F.explode(F.array(
+            F.struct(F.col("installation_date").alias("day"), F.lit(1).alias("delta")),
+            F.struct(F.col("decommissioned_date").alias("day"), F.lit(-1).alias("delta")),
+        )).alias("_e")
+    ).select("site_id", "_e.day", "_e.delta").where(F.col("day").isNotNull())
+    per_day = events.groupBy("site_id", "day").agg(F.sum("delta").alias("delta"))
+    grid = sites.select("site_id").distinct().select(
+        "site_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    )
+    # Events before the first day are folded into it, so the running sum starts right.
+    clipped = per_day.withColumn("day", F.greatest(F.col("day"), F.lit(start))).where(F.col("day") <= F.lit(end))
+    clipped = clipped.groupBy("site_id", "day").agg(F.sum("delta").alias("delta"))
+    running = Window.partitionBy("site_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    in_service = grid.join(clipped, ["site_id", "day"], "left").withColumn(
+        "panels_in_service", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("long")
+    )
+    out = in_service.join(lost, ["site_id", "day"], "left").withColumn("lost_hours", F.coalesce(F.col("lost_hours"), F.lit(0.0)))
+    capacity = 24.0 * F.col("panels_in_service")
+    return out.select(
+        "site_id",
+        "day",
+        "panels_in_service",
+        "lost_hours",
+        F.when(capacity > 0, 100.0 * (1 - F.col("lost_hours") / capacity)).alias("availability_pct"),
+    )

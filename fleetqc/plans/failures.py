@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import normalize_failure_type, normalize_label, sum_or_zero
 from fleetqc.operators import cost, pareto, reliability
 from fleetqc.plans.common import failures
+from fleetqc.sources.tables import read_table, registry_panels
 
 
 def pareto_failure_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +148,10 @@ def mtbf_by_failure_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean time between failures of each normalized failure type across the fleet."""
     typed = failures(spark, tables_dir).withColumn("failure_type", normalize_failure_type("failure_type"))
     return reliability.mtbf(typed.where(F.col("failure_type").isNotNull()), by=["failure_type"])
+
+
+def daily_fleet_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and day of 2023: panels in service, panel-hours lost to downtime, availability."""
+    registry = registry_panels(read_table(spark, tables_dir, "panel_registry"))
+    sites = read_table(spark, tables_dir, "sites")
+    return reliability.daily_availability(failures(spark, tables_dir), registry, sites, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
