@@ -197,6 +197,32 @@ def range_limits(
     )
 
 
+def range_chart(
+    series: DataFrame,
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    value: str = "value",
+    presorted: bool = False,
+) -> DataFrame:
+    """Every full five-value rolling range with its group's range limits and ``out_of_control``.
+
+    The range chart compares ranges with range limits (not raw values with
+    them).  Groups with fewer than five values have no limits and no points.
+    """
+    span = RANGE_SPAN
+    framed = ordered_blocks(keyed(series, by), order_by, by, before=span - 1, presorted=presorted)
+    frame = block_window(order_by, by).rowsBetween(-(span - 1), 0)
+    full = F.count(F.col(value)).over(frame) == span
+    rows = framed.withColumn(
+        "rolling_range", F.when(full, F.max(value).over(frame) - F.min(value).over(frame))
+    ).where(F.col("_core"))
+    stats = rows.groupBy(*by).agg(F.count(value).alias("_n"), F.avg("rolling_range").alias("cl")).where(F.col("_n") >= span)
+    limits = stats.select(*by, "cl", (F.col("cl") * RANGE_D4).alias("ucl"), F.lit(0.0).alias("lcl"))
+    charted = attach_to_blocks(rows.where(F.col("rolling_range").isNotNull()), limits, by).where(F.col("cl").isNotNull())
+    rr = F.col("rolling_range")
+    return core_rows(charted.withColumn("out_of_control", (rr > F.col("ucl")) | (rr < F.col("lcl"))))
+
+
 def run_rule_hits(
     series: DataFrame,
     order_by: Sequence[str],

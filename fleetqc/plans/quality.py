@@ -73,3 +73,12 @@ def weather_efficiency_capability(spark: SparkSession, tables_dir: str) -> DataF
     )
     idx = cap.capability_indices(conditioned, EFF, by=["weather_condition"])
     return idx.select("weather_condition", "n", "mean", "std_dev", "cpk")
+
+
+def monthly_capability_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cp and Cpk of daylight efficiency per site and calendar month, to follow capability drift."""
+    day = _efficiency(spark, tables_dir).where(
+        (F.col("irradiance_w_m2") > DAYLIGHT_IRRADIANCE) & F.col(EFF).isNotNull()
+    ).withColumn("month", F.trunc("timestamp", "month"))
+    idx = cap.capability_indices(day, EFF, by=["site_id", "month"])
+    return idx.select("site_id", "month", "n", "mean", "std_dev", "cp", "cpk")

@@ -129,3 +129,9 @@ def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of eight or more identical non-zero power readings of a panel: a stuck sensor."""
     runs = spc.constant_runs(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return runs.select("panel_id", "value", "run_start", "run_end", "readings")
+
+
+def range_chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every full five-reading rolling range of a panel with its range limits and out-of-control flag."""
+    rows = spc.range_chart(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
+    return rows.select("panel_id", "timestamp", "rolling_range", "cl", "ucl", "lcl", "out_of_control")
