@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import normalize_label
+from fleetqc.functions.columns import normalize_condition, normalize_failure_type, normalize_label
 
 LOOKBACK_DAYS = 7
 DAYLIGHT_IRRADIANCE = 100.0
@@ -126,3 +126,33 @@ def signal_before(failures: DataFrame, flagged_days: DataFrame, days: int = LOOK
     return dated.join(hit_events, "event_id", "left").withColumn(
         "has_signal", F.coalesce(F.col("has_signal"), F.lit(False))
     )
+
+
+def prevailing_condition(weather: DataFrame) -> DataFrame:
+    """Per site and day, the normalized weather condition with the most hours (ties alphabetical).
+
+    Hours per (site, day, condition) are a small aggregate; the winner is the
+    condition with the greatest count, the first in alphabetical order among
+    equal counts.
+    """
+    hours = (
+        weather.select("site_id", F.to_date("timestamp").alias("day"), normalize_condition("weather_condition").alias("condition"))
+        .where(F.col("condition").isNotNull())
+        .groupBy("site_id", "day", "condition")
+        .agg(F.count(F.lit(1)).alias("hours"))
+    )
+    top = hours.groupBy("site_id", "day").agg(F.max("hours").alias("_top"))
+    winners = hours.join(top, ["site_id", "day"]).where(F.col("hours") == F.col("_top"))
+    return winners.groupBy("site_id", "day").agg(F.min("condition").alias("condition"))
+
+
+def failures_by_weather(failures: DataFrame, weather: DataFrame) -> DataFrame:
+    """Failure counts per normalized failure type and the failure day's prevailing site condition."""
+    days = prevailing_condition(weather)
+    dated = failures.where(F.col("failure_date").isNotNull()).select(
+        "site_id", F.col("failure_date").alias("day"), normalize_failure_type("failure_type").alias("failure_type")
+    )
+    joined = dated.join(days, ["site_id", "day"], "left")
+    return joined.groupBy("failure_type", F.col("condition").alias("weather_condition")).agg(
+        F.count(F.lit(1)).alias("failures")
+    )

@@ -97,3 +97,8 @@ def monthly_site_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("repair_cost"), F.lit(0.0)).alias("repair_cost"),
         F.coalesce(F.col("downtime_hours"), F.lit(0.0)).alias("downtime_hours"),
     )
+
+
+def failure_types_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per normalized type against the failure day's prevailing weather condition at the site."""
+    return link.failures_by_weather(failures(spark, tables_dir), _weather(spark, tables_dir))
