@@ -388,14 +388,14 @@ def revised_individuals_limits(
     active = data
     for round_no in range(1, max_rounds + 1):
         rows, limits, block_keys = limits_of(active)
-        # One row per active group: small, fixed so that later rounds do not recompute it.
+        # One row per active group: small, fixed so that the final union does not recompute it.
         limits = limits.checkpoint(eager=True)
         per_block = block_keys.join(limits.select(*by, "cl", "ucl", "lcl"), by)
         flagged = rows.join(per_block, part, "left").withColumn(
             "_out", kept & F.coalesce((F.col(value) > F.col("ucl")) | (F.col(value) < F.col("lcl")), F.lit(False))
         )
         flagged = flagged.drop("cl", "ucl", "lcl").checkpoint(eager=True)
-        touched = flagged.where(F.col("_out")).select(*by).distinct().checkpoint(eager=True)
+        touched = flagged.where(F.col("_out")).select(*by).distinct()
         if touched.isEmpty():
             settled.append(limits)
             active = None

@@ -145,7 +145,6 @@ def run_rules_sink(
         fresh = fresh.select("panel_id", "timestamp", "value", F.lit(True).alias("_new"))
         tail = _previous_tail(spark, root, seq)
         series = fresh if tail is None else fresh.unionByName(tail.withColumn("_new", F.lit(False)))
-        series = series.checkpoint(eager=True)
         hits = spc.run_rule_hits(series, ["timestamp"], ["panel_id"], baseline=limits)
         ends = hits.where(F.col("_new")).select(
             "panel_id",
