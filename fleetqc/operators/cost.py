@@ -145,3 +145,24 @@ def warranty_share(install: str, at: str) -> F.Column:
     """Warranty share ``max(0, 1 - age_years / 10)`` with ``age_years = days / 365.25``."""
     age_years = F.datediff(F.col(at), F.col(install)) / 365.25
     return F.greatest(F.lit(0.0), 1 - age_years / WARRANTY_COVER_YEARS)
+
+
+def warranty_by_group(failures: DataFrame, panels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Matched failures, repair cost and the cost still under warranty, per registry group.
+
+    Failures with a date and a cost are joined on ``panel_id`` to registry
+    panels with an installation date; ``covered_share`` is the share of the
+    matched failures whose record says ``warranty_covered``.
+    """
+    dated = failures.where(F.col("failure_date").isNotNull() & F.col("repair_cost_usd").isNotNull()).select(
+        "panel_id", "failure_date", "repair_cost_usd", "warranty_covered"
+    )
+    registry = panels.where(F.col("installation_date").isNotNull()).select("panel_id", "installation_date", *by)
+    matched = dated.join(registry, "panel_id")
+    share = warranty_share("installation_date", "failure_date")
+    return matched.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("matched_failures"),
+        F.sum("repair_cost_usd").alias("total_cost"),
+        F.sum(F.col("repair_cost_usd") * share).alias("warranty_exposure"),
+        F.avg(F.col("warranty_covered").cast("double")).alias("covered_share"),
+    )

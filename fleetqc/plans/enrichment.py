@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetqc.functions.columns import normalize_label
 from fleetqc.operators import cost, enrich
 from fleetqc.plans.common import failures, readings
 from fleetqc.sources.tables import distinct_weather, read_table, registry_panels
@@ -107,3 +108,9 @@ def warranty_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def panel_degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each panel's fitted yearly efficiency loss against its type's nominal degradation rate."""
     return enrich.degradation_rates(readings(spark, tables_dir))
+
+
+def warranty_claims_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair cost still under warranty per manufacturer and panel type, with the share recorded as covered."""
+    panels = _registry(spark, tables_dir).withColumn("panel_type", normalize_label("panel_type"))
+    return cost.warranty_by_group(failures(spark, tables_dir), panels, ["manufacturer", "panel_type"])
