@@ -99,3 +99,21 @@ def test_null_cost_adds_zero_to_the_running_total(spark):
 def test_preventable_weights(spark):
     row = cost.preventable_cost(failures(spark), ["site_id"]).first()
     assert row.preventable_cost == pytest.approx(100 * 0.8 + 300 * 0.1 + 200 * 0.5 + 10000 * 0.2)
+
+
+def test_daily_availability_splits_downtime_over_days(spark):
+    panels = spark.createDataFrame(
+        [("P1", "S", dt.date(2022, 1, 1), None), ("P2", "S", dt.date(2023, 1, 2), dt.date(2023, 1, 3))],
+        "panel_id string, site_id string, installation_date date, decommissioned_date date",
+    )
+    fails = spark.createDataFrame(
+        [("E1", "S", dt.date(2023, 1, 1), 30.0), ("E2", "S", dt.date(2023, 1, 3), 0.0)],
+        "event_id string, site_id string, failure_date date, downtime_hours double",
+    )
+    sites = spark.createDataFrame([("S",), ("T",)], "site_id string")
+    rows = reliability.daily_availability(fails, panels, sites, dt.date(2023, 1, 1), dt.date(2023, 1, 3))
+    got = {(r.site_id, r.day): (r.panels_in_service, r.lost_hours, r.availability_pct) for r in rows.collect()}
+    assert got[("S", D(2023, 1, 1))] == (1, 24.0, 0.0)
+    assert got[("S", D(2023, 1, 2))][0:2] == (2, 6.0) and got[("S", D(2023, 1, 2))][2] == pytest.approx(87.5)
+    assert got[("S", D(2023, 1, 3))] == (1, 0.0, 100.0)
+    assert got[("T", D(2023, 1, 1))] == (0, 0.0, None)
