@@ -119,3 +119,10 @@ def test_constant_runs_span_blocks_and_skip_zero(spark):
     runs = spc.constant_runs(series(spark, values), ["timestamp"], ["panel_id"]).orderBy("run_start").collect()
     assert [(r.value, r.readings) for r in runs] == [(0.217, 30), (0.5, 8), (0.3, 8)]
     assert runs[0].run_start == T0 and runs[0].run_end == T0 + dt.timedelta(hours=6 * 29)
+
+
+def test_range_chart_flags_ranges_beyond_the_range_limit(spark):
+    rows = spc.range_chart(series(spark, SERIES), ["timestamp"], ["panel_id"]).orderBy("timestamp").collect()
+    assert [(r.rolling_range, r.out_of_control) for r in rows] == [(3.0, False), (3.0, False), (3.0, False), (18.0, True)]
+    assert rows[0].cl == pytest.approx(6.75) and rows[0].ucl == pytest.approx(14.2695) and rows[0].lcl == 0.0
+    assert spc.range_chart(series(spark, [5.0, 5.0, 5.0]), ["timestamp"], ["panel_id"]).count() == 0
