@@ -1,13 +1,57 @@
-"""The operators applied to a folder of corpus tables, one function for each job."""
+"""The operators applied to a folder of corpus tables, one function for each job.
+
+Tokenizer files are looked up in the folder that the environment variable
+``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetqc.llm import simhash
+from fleetqc.llm import language, packing, simhash, token_counts, toxicity
 from fleetqc.llm.tables import read
 
 
+def byte_bpe_tokenizer() -> str:
+    """Path of the byte-level BPE tokenizer with 50,257 ids."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is held out of training."""
+    docs = read(spark, folder, "documents")
+    held_out = fold(4) == 2
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of at most 1,024 tokens."""
+    return packing.pack(read(spark, folder, "documents"), byte_bpe_tokenizer(), capacity=1024)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of 5 is held out of training."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = fold(5) == 0
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
+    found = toxicity.score(docs, toxicity.train(docs, labelled))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    return token_counts.count_tokens(read(spark, folder, "documents"), byte_bpe_tokenizer(), limit=1024)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"), width=3, radius=3)
