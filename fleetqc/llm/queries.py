@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetqc.llm import language, packing, simhash, token_counts, toxicity
+from fleetqc.llm import (
+    decontamination,
+    language,
+    language_model,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    surrogates,
+    token_counts,
+    toxicity,
+)
 from fleetqc.llm.tables import read
 
 
@@ -55,3 +66,50 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"), width=3, radius=3)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word runs of benchmark items, and those items."""
+    found = decontamination.benchmark_hits(read(spark, folder, "documents"), read(spark, folder, "benchmark"), span=10)
+    items = F.sha2(F.array_join("items", ","), 256)
+    n_items = F.size("items").cast("long")
+    return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and their places as ``kind:start:end``."""
+    docs = read(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.samples(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    The environment variable ``SURROGATE_KEY`` sets the key; keep it secret
+    where the surrogates must not be guessed.
+    """
+    return surrogates.replace_personal_data(read(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document by the n-gram counts of all documents."""
+    return language_model.score(read(spark, folder, "documents"))

@@ -40,7 +40,8 @@ def samples(docs: DataFrame, texts: int = 2000, id_col: str = "doc_id", text_col
     parts = []
     for random in (True, False):
         some = source.where(fixed_kinds[0] | fixed_kinds[1] | fixed_kinds[2]) if random else source.where("text is not null")
-        chosen = fixed(some.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(texts).select("text"))
+        first = some.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(texts)
+        chosen = source.join(F.broadcast(first), F.xxhash64("text") == F.col("h"), "left_semi")
         if random:
             found = F.concat(
                 F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(1)),

@@ -82,7 +82,7 @@ class Index:
         # Neighbours in a block share their strongest term, which keeps the bounds close.
         rows = sorted(entries.values(), key=lambda e: (int(np.argmax(e[1][:-1])), -float(e[1][-1]), e[0]))
         self.names = [e[0] for e in rows]
-        self.weight = np.array([e[1] for e in rows], np.float32).reshape(len(rows), -1).T.copy()
+        self.weight = np.array([e[1] for e in rows], np.float32).reshape(len(rows), len(self.idf)).T.copy()
         self.size, self.toxic = np.array([e[2] for e in rows], float), np.array([e[3] for e in rows], float)
         starts = np.arange(0, len(rows), self.block)
         self.most = np.maximum.reduceat(self.weight, starts, axis=1) if len(rows) else self.weight
@@ -226,3 +226,15 @@ def score(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str =
 
     scored = map_rows(source, rows, T.StructType([source.schema["doc_id"], *fields]))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def without_toxic(docs: DataFrame, index: Index, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts score below 0.5, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < 0.5 for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
