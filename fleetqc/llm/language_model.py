@@ -2,8 +2,8 @@
 
 The score of a word after another is their pair's count over the first word's
 count, or, for a pair unseen elsewhere, 0.4 times the word's share of the corpus
-(Brants et al., 2007). The most frequent words are numbered and the others share
-number 0. Pairs are counted over all documents; the counts are partitioned by
+(Brants et al., 2007). The most frequent words are numbered and the others, with
+all words that occur once, share number 0. Pairs are counted over all documents; the counts are partitioned by
 hash and joined to each document's pairs, whose scores are summed.
 
 Pairs of two very frequent words occur in most documents. Their number is
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetqc.llm.tables import map_rows, texts_of
+from fleetqc.llm.tables import fixed, map_rows, texts_of
 
 WORDS = 1 << 16
 #: The number of a text's start; it serves as the word before the first one.
@@ -33,13 +34,17 @@ BACKOFF = 0.4
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over column ``text``; words are lower-cased and separated by white space."""
+    """``word`` and ``n`` over column ``text``; words are lower-cased and separated by white space.
+
+    The null word stands for all words together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            words, n = [None, *counts], [sum(counts.values()), *counts.values()]
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -52,12 +57,31 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pairs_of(text: str | None, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of successive words, as first * 65,536 + second, and their counts."""
+def number_words(docs: DataFrame) -> tuple[list[tuple[str, int]], int]:
+    """The at most 65,534 most frequent words with their counts, and the number of all words.
+
+    They occur at least twice, and words with equal counts are in or out together.
+    """
+    counted = fixed(word_counts(docs).where("n > 1 or word is null"))
+    total = counted.where("word is null").first()
+    sizes = counted.where("word is not null").groupBy("n").count().orderBy(F.desc("n"))
+    least, left = None, WORDS - 2
+    for r in sizes.toLocalIterator():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r.n
+    top = counted.where(F.col("word").isNotNull() & (F.col("n") >= least)).collect() if least else []
+    return sorted(((r.word, r.n) for r in top), key=lambda w: (-w[1], w[0])), total.n if total else 0
+
+
+def pairs_of(text: str | None, number: dict[str, int]) -> np.ndarray:
+    """The pairs of successive words, as first * 65,536 + second."""
     words = (text or "").lower().split()
-    ids = np.fromiter((number.get(w, 0) for w in words), np.uint32, len(words))
-    before = np.concatenate((np.array([START], np.uint32), ids))[: len(ids)]
-    return np.unique(before * np.uint32(WORDS) + ids, return_counts=True)
+    pairs = np.fromiter(map(number.get, words, repeat(0)), np.uint32, len(words))
+    pairs[1:] += pairs[:-1] << np.uint32(16)
+    pairs[:1] += np.uint32(START << 16)
+    return pairs
 
 
 def frequent(pairs: np.ndarray) -> np.ndarray:
@@ -70,11 +94,10 @@ def count_pairs(docs: DataFrame, number: Callable[[], dict[str, int]], which: Ca
     """``pair`` and its count ``n`` in all texts, for the pairs that ``which`` selects."""
 
     def rows(batch: pa.RecordBatch) -> Iterator[list]:
-        found = [pairs_of(t.as_py(), number()) for t in batch.column(0)]
-        pairs, counts = (np.concatenate(c) for c in zip(*found))
-        chosen = which(pairs)
-        pairs, place = np.unique(pairs[chosen], return_inverse=True)
-        yield [pa.array(pairs.view(np.int32)), pa.array(np.bincount(place, counts[chosen], len(pairs)).astype(np.int64))]
+        chosen = [p[which(p)] for p in (pairs_of(t.as_py(), number()) for t in batch.column(0))]
+        if chosen:
+            pairs, n = np.unique(np.concatenate(chosen), return_counts=True)
+            yield [pa.array(pairs.view(np.int32)), pa.array(n)]
 
     found = map_rows(docs.select("text"), rows, T._parse_datatype_string("pair int, n long"))
     return found.groupBy("pair").agg(F.sum("n").alias("n"))
@@ -88,12 +111,10 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     texts have no words and a null score; repeated rows get the same result.
     """
     source = texts_of(docs, id_col, text_col)
-    counted = word_counts(source)
-    top = counted.orderBy(F.desc("n"), "word").limit(WORDS - 2).collect()
-    total, rows = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], source.count()
-    counts = np.array([total - sum(r.n for r in top), *(r.n for r in top), *[0] * (WORDS - 2 - len(top)), rows], float)
+    top, total = number_words(source)
+    counts = np.array([total - sum(n for _, n in top), *(n for _, n in top), *[0] * (WORDS - 2 - len(top)), source.count()], float)
     logs = np.log(np.maximum(counts, 1))
-    shared = docs.sparkSession.sparkContext.broadcast({r.word: i + 1 for i, r in enumerate(top)})
+    shared = docs.sparkSession.sparkContext.broadcast({word: i + 1 for i, (word, _) in enumerate(top)})
 
     def number() -> dict[str, int]:
         return shared.value
@@ -106,7 +127,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     def scored(batch: pa.RecordBatch) -> Iterator[list]:
         owner, pairs, counts, sums = [], [], [], []
         for i, text in enumerate(batch.column(1)):
-            pair, n = pairs_of(text.as_py(), number())
+            pair, n = np.unique(pairs_of(text.as_py(), number()), return_counts=True)
             often = frequent(pair)
             p, m = pair[often], n[often]
             others = known_n[np.searchsorted(known, p)] - m if len(p) else m

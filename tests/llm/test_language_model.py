@@ -12,6 +12,8 @@ from fleetqc.llm import language_model
 
 def plain_scores(texts):
     words = [(t or "").lower().split() for t in texts]
+    once = {w for w, n in Counter(w for ws in words for w in ws).items() if n == 1}
+    words = [["" if w in once else w for w in ws] for ws in words]
     single, pair = Counter(w for ws in words for w in ws), Counter()
     single[None] = len(texts)
     own = [Counter(zip([None, *ws], ws)) for ws in words]
