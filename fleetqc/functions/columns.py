@@ -20,6 +20,15 @@ def ntz(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The start of a naive timestamp's hour.
+
+    ``date_trunc`` would go through the session's time zone, where hours can be missing.
+    """
+    c = col(ts).cast("timestamp_ntz")
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import lookup, normalize_condition, normalize_failure_type
+from fleetqc.functions.columns import hour_start, lookup, normalize_condition, normalize_failure_type
 
 DAYS_PER_MONTH = 30.44
 DAYS_PER_YEAR = 365.25
@@ -152,7 +152,7 @@ def reading_slots(readings: DataFrame, year: int = 2023, step_hours: int = READI
     ts = F.col("timestamp")
     on_slot = (
         (F.year(ts) == year)
-        & (ts == F.date_trunc("hour", ts).cast("timestamp_ntz"))
+        & (ts == hour_start(ts))
         & (F.pmod(F.hour(ts), F.lit(step_hours)) == 0)
     )
     per_panel = readings.where(on_slot).groupBy("panel_id").agg(

@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import normalize_condition, normalize_failure_type, normalize_label
+from fleetqc.functions.columns import hour_start, normalize_condition, normalize_failure_type, normalize_label
 
 LOOKBACK_DAYS = 7
 DAYLIGHT_IRRADIANCE = 100.0
 
 
 def weather_hour_key(ts: str | Column = "timestamp") -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return hour_start(ts)
 
 
 def with_hour_weather(rows: DataFrame, weather: DataFrame, columns: list[str]) -> DataFrame:

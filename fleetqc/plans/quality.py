@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import normalize_condition
+from fleetqc.functions.columns import hour_start, normalize_condition
 from fleetqc.operators import capability as cap
 from fleetqc.plans.common import readings
 from fleetqc.sources.tables import distinct_weather, read_table
@@ -57,8 +57,7 @@ def _readings_weather_hour(spark: SparkSession, tables_dir: str, rows: DataFrame
     weather = distinct_weather(read_table(spark, tables_dir, "environmental_data")).withColumnRenamed(
         "timestamp", "_hour"
     )
-    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
-    keyed = rows.withColumn("_hour", hour)
+    keyed = rows.withColumn("_hour", hour_start("timestamp"))
     return keyed.join(weather, ["site_id", "_hour"], "left").drop("_hour")
 
 

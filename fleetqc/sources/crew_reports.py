@@ -52,9 +52,9 @@ def parse_number(c: Column) -> Column:
 
 
 def parse_whole(c: Column) -> Column:
-    """A whole number (``4.0`` gives 4); fractions and words give NULL."""
+    """A whole number (``4.0`` gives 4); fractions, words and numbers beyond 32 bits give NULL."""
     x = parse_number(c)
-    return F.when(x == F.floor(x), x.cast("int"))
+    return F.when(x == F.floor(x), x.try_cast("int"))
 
 
 def parse_flag(c: Column) -> Column:

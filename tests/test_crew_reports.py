@@ -70,3 +70,8 @@ def test_generic_coercion_and_column_check(spark):
     assert [(r.d, r.x) for r in out] == [(dt.date(2023, 1, 2), 1000.5)]
     present = {r.column: r.present for r in check_columns(spark, df, ["d", "y"]).collect()}
     assert present == {"d": True, "y": False}
+
+
+def test_whole_numbers_beyond_32_bits_are_null(spark):
+    rows = spark.createDataFrame([("99999999999",), ("4.0",)], "x string")
+    assert [r[0] for r in rows.select(crew_reports.parse_whole(rows["x"])).collect()] == [None, 4]

@@ -24,3 +24,15 @@ def test_failures_by_weather_keeps_failures_without_weather(spark):
     )
     got = {(r.failure_type, r.weather_condition): r.failures for r in link.failures_by_weather(failures, weather).collect()}
     assert got == {("hot_spots", "rainy"): 1, ("hot_spots", None): 1}
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 does not exist in New York on that day, but a naive timestamp has it.
+    rows = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30, 5, 7),), (None,)], "timestamp timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in rows.select(link.weather_hour_key()).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2023, 3, 12, 2), None]

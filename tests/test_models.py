@@ -27,15 +27,20 @@ def test_anomalies_find_broken_readings(spark):
     for p in range(3):
         ts = t0 + dt.timedelta(hours=6 * 200 + p)
         rows.append((f"P{p}", ts, 3.0, 95.0, 90.0, 800.0, 10.0, 0, "S", "monocrystalline", dt.date(2020, 1, 1), ts))
+    rows.append(("P9", t0 + dt.timedelta(minutes=7), None, 0.0, None, 0.0, 10.0, 0, "S", None, None, t0))
     df = spark.createDataFrame(rows, PANEL_PERFORMANCE)
-    flagged = models.anomaly_scores(df, clusters=4, share=0.01).where("is_anomaly")
+    scored = models.anomaly_scores(df, clusters=4, share=0.01).cache()
+    assert scored.count() == len(rows)
+    flagged = scored.where("is_anomaly")
     hits = {(r.panel_id, r.timestamp) for r in flagged.collect()}
     assert {(f"P{p}", t0 + dt.timedelta(hours=6 * 200 + p)) for p in range(3)} <= hits
 
 
 def test_maintenance_visits_failing_panels_more_often(spark):
     registry = spark.createDataFrame(
-        [(f"P{i}", "S", "monocrystalline", dt.date(2020, 1, 1), 0.3, "m", f"s{i}", 25, None) for i in range(3)], PANEL_REGISTRY
+        [(f"P{i}", "S", "monocrystalline", dt.date(2020, 1, 1), 0.3, "m", f"s{i}", 25, None) for i in range(3)]
+        + [("GONE", "S", "monocrystalline", dt.date(2020, 1, 1), 0.3, "m", "s9", 25, dt.date(2023, 5, 1))],
+        PANEL_REGISTRY,
     )
     fails = []
     for k in range(12):
@@ -44,6 +49,7 @@ def test_maintenance_visits_failing_panels_more_often(spark):
     failures = spark.createDataFrame(fails, FAILURE_EVENTS)
     readings = spark.createDataFrame([], PANEL_PERFORMANCE)
     plan = {r.panel_id: r for r in models.maintenance_plan(registry, failures, readings).collect()}
+    assert set(plan) == {"P0", "P1", "P2"}
     assert plan["P0"].failures_per_year > plan["P1"].failures_per_year > plan["P2"].failures_per_year > 0
     assert plan["P0"].interval_days is not None and 30 <= plan["P0"].interval_days <= 365
     assert plan["P0"].expected_annual_cost <= plan["P0"].annual_cost_without_maintenance

@@ -56,3 +56,12 @@ def test_status_gates(spark):
     rows = {r.analysis: r for r in report.analysis_status(card(spark, n_efficiency=10, costed_failures=0), ["site_id"]).collect()}
     assert not rows["capability"].can_run and rows["capability"].reason and rows["spc"].can_run and rows["spc"].reason is None
     assert not rows["cost"].can_run and all(r.run_succeeds for r in rows.values())
+
+
+def test_report_text(spark):
+    full = card(spark).selectExpr("*", "1.5D cp", "1.8D cpu", "1.2D cpl")
+    text = [r.text for r in report.report_lines(full, ["site_id"]).orderBy("line_no").collect()]
+    assert text[:2] == ["Fleet quality report", "-- At a glance"]
+    at = text.index("-- How well efficiency keeps its limits")
+    assert text[at + 1 : at + 6] == ["Cp: 1.500", "Cpu: 1.800", "Cpl: 1.200", "Cpk: 1.200", "-- How often panels fail"]
+    assert text[at + 6 :] == ["MTBF_hours: 480.00", "MTTR_hours: 160.00", "availability_percent: 75.00", "failure_rate: 0.002083"]
