@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Slices into which :func:`join_spread` deals the rows of a group.
+SLICES = 32
+
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of the keys.
@@ -35,6 +38,17 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     raise ValueError(f"unsupported join type {how!r}")
 
 
+def join_spread(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """:func:`join_keys` of many rows with one row per group, for groups of very unequal size.
+
+    The rows of a group are dealt into slices by the hash of ``spread_by``, and
+    every slice gets a copy of the group's row, so no group is bound to one task.
+    """
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES)).cast("int"))
+    copies = groups.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return join_keys(dealt, copies, [*keys, "_slice"], how).drop("_slice")
+
+
 def with_scalar_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Append the columns of a one-row frame (a global aggregate) to every row of ``df``.
 

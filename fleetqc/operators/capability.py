@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import INF, moments, signed_ratio
-from fleetqc.functions.frames import join_keys, with_scalar_row
+from fleetqc.functions.frames import join_keys, join_spread, with_scalar_row
 
 EFFICIENCY_LSL = 15.0
 EFFICIENCY_USL = 22.0
@@ -109,7 +109,8 @@ def histogram(
         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    binned = _attach(values, extent, by).select(
+    attached = join_spread(values, extent, by, value, "left") if by else with_scalar_row(values, extent)
+    binned = attached.select(
         *by,
         F.least(F.lit(bins), (F.floor((F.col(value) - F.col("_lo")) / F.col("_w")) + 1).cast("int")).alias("bin"),
     )
@@ -125,12 +126,6 @@ def histogram(
     )
 
 
-def _attach(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    if by:
-        return join_keys(rows, stats, by, "left")
-    return with_scalar_row(rows, stats)
-
-
 def normal_overlay(
     df: DataFrame,
     value: str,

@@ -1,9 +1,9 @@
 """Data profiles: table overview, numeric summaries, column profiles, distinct counts.
 
 Each profile is a handful of aggregations that combine partially before any
-shuffle.  Exact quartiles sort the values with :mod:`fleetqc.operators.sequence`
-and read the two neighbours of each quantile position, so no task has to hold a
-column's values in memory; the approximate variant uses ``percentile_approx``.
+shuffle.  Exact quartiles count each distinct value, add the counts up in the
+order of the values with :mod:`fleetqc.operators.sequence`, and read the two
+neighbours of each quantile position, so no task has to hold a column's values; the approximate variant uses ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from fleetqc.functions.frames import with_scalar_row
-from fleetqc.operators.sequence import ordered_blocks
+from fleetqc.operators.sequence import running_total
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 APPROX_ACCURACY = 10000
@@ -70,34 +70,21 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     columns = list(columns or numeric_columns(df))
     values = long_values(df, columns)
     stats = _basic_stats(values)
-    ranked = ordered_blocks(values, ["value"], ["column_name"])
-    starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_count"))
-    wanted = []
+    # Repeats are counted before they are shuffled, so a value that fills a column is one row.
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("repeats"))
+    ranked = running_total(counts, "repeats", ["value"], ["column_name"], name="_upto")
+    # One row per column: a bounded table.
+    ranked = ranked.join(F.broadcast(stats.select("column_name", "count")), "column_name")
+
+    def value_at(place: F.Column) -> F.Column:
+        return F.max(F.when((place >= F.col("_upto") - F.col("repeats")) & (place < F.col("_upto")), F.col("value")))
+
+    quartiles = []
     for name, p in QUARTILES:
-        h = (F.col("_count") - 1) * p
-        lo = F.floor(h).cast("long")
-        hi = F.ceil(h).cast("long")
-        wanted.append(
-            starts.select(
-                "column_name",
-                F.lit(name).alias("q"),
-                (h - lo).alias("_frac"),
-                (F.col("_start") + lo).alias("_lo_pos"),
-                (F.col("_start") + hi).alias("_hi_pos"),
-            )
-        )
-    targets = wanted[0]
-    for extra in wanted[1:]:
-        targets = targets.unionByName(extra)
-    at = ranked.select(F.col("_pos"), F.col("value"))
-    lo_v = at.select(F.col("_pos").alias("_lo_pos"), F.col("value").alias("_lo_v"))
-    hi_v = at.select(F.col("_pos").alias("_hi_pos"), F.col("value").alias("_hi_v"))
-    # Three positions per column: a small table, joined against the sorted values.
-    picked = targets.join(lo_v, "_lo_pos").join(hi_v, "_hi_pos")
-    quart = picked.select(
-        "column_name", "q", (F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))).alias("v")
-    )
-    wide = quart.groupBy("column_name").pivot("q", [q for q, _ in QUARTILES]).agg(F.first("v"))
+        place = (F.col("count") - 1) * p
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        quartiles.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    wide = ranked.groupBy("column_name").agg(*quartiles)
     out = _with_all_columns(stats.join(wide, "column_name", "left"), df, columns)
     return out.select(
         "column_name",

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import moments, nan_to_null
-from fleetqc.functions.frames import join_keys, with_scalar_row
+from fleetqc.functions.frames import join_keys, join_spread, with_scalar_row
 from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks, running_total
 
 XBAR_FACTOR = 0.577
@@ -332,6 +332,12 @@ def rule_counts(hits: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_group.select(*by, stacked).select(*by, "_r.rule", "_r.hits", "_r.points")
 
 
+def beyond_fixed_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Readings strictly outside their panel's given ``ucl`` and ``lcl``, with these limits."""
+    joined = join_spread(rows, limits.select("panel_id", "ucl", "lcl"), ["panel_id"], "timestamp")
+    return joined.where((F.col("value") > F.col("ucl")) | (F.col("value") < F.col("lcl")))
+
+
 def revised_individuals_limits(
     series: DataFrame,
     order_by: Sequence[str],

@@ -29,6 +29,12 @@ def capability_with_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.capability_with_target(_efficiency(spark, tables_dir), EFF, by=["site_id"])
 
 
+def power_capability_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capability of power output per site against 0.3 to 0.5 kW, with the 0.4 kW target echoed."""
+    idx = cap.capability_indices(readings(spark, tables_dir), "power_output_kw", cap.POWER_USL, cap.POWER_LSL, by=["site_id"])
+    return idx.select("site_id", "n", "mean", "std_dev", F.lit(cap.POWER_TARGET).alias("target"), "cp", "cpu", "cpl", "cpk")
+
+
 def panel_capability_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capability grade of every panel with more than ten efficiency values."""
     idx = cap.capability_indices(_efficiency(spark, tables_dir), EFF, by=["panel_id"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetqc.functions.frames import join_spread
 from fleetqc.operators import spc
 from fleetqc.plans.common import PANEL_KEYS, PANEL_ORDER, baseline_cut, power_series
 
@@ -65,10 +66,7 @@ def baseline_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = power_series(spark, tables_dir, ranged=True)
     limits = baseline_limits(series, presorted=True).where(F.col("ucl").isNotNull() & F.col("lcl").isNotNull())
     monitored = series.where(F.col("timestamp") >= baseline_cut())
-    joined = monitored.join(limits.select("panel_id", "ucl", "lcl"), "panel_id")
-    return joined.where((F.col("value") > F.col("ucl")) | (F.col("value") < F.col("lcl"))).select(
-        "panel_id", "timestamp", "value", "ucl", "lcl"
-    )
+    return spc.beyond_fixed_limits(monitored, limits).select("panel_id", "timestamp", "value", "ucl", "lcl")
 
 
 def fleet_individuals_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,3 +133,13 @@ def range_chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every full five-reading rolling range of a panel with its range limits and out-of-control flag."""
     rows = spc.range_chart(power_series(spark, tables_dir, ranged=True), PANEL_ORDER, PANEL_KEYS, presorted=True)
     return rows.select("panel_id", "timestamp", "rolling_range", "cl", "ucl", "lcl", "out_of_control")
+
+
+def range_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling power ranges of the second half of 2023 above limits fixed from the first half."""
+    series = power_series(spark, tables_dir, ranged=True)
+    before = series.where(F.col("timestamp") < baseline_cut())
+    limits = spc.range_limits(before, PANEL_ORDER, PANEL_KEYS, presorted=True).select("panel_id", "cl", "ucl")
+    ranges = spc.with_rolling_range(series, PANEL_ORDER, PANEL_KEYS, presorted=True).where(F.col("timestamp") >= baseline_cut())
+    joined = join_spread(ranges, limits, PANEL_KEYS, "timestamp")
+    return joined.where(F.col("rolling_range") > F.col("ucl")).select("panel_id", "timestamp", "rolling_range", "cl", "ucl")

@@ -1,11 +1,13 @@
 """Streaming quality monitors on arriving telemetry.
 
-* :func:`start_limit_alerts`: readings beyond fixed baseline limits, a
-  stateless stream-static join with exactly-once file output.
+* :func:`start_limit_alerts`: readings beyond fixed baseline limits, appended
+  to a table of alerts.
 * :func:`capability_sink`: daily efficiency capability per site, emitted once
-  a day can no longer change.
+  a day is settled.
 * :func:`run_rules_sink`: run-rule windows per panel against a fixed centre line
-  and spread, emitted at each window's last point once it is final.
+  and spread, emitted at each window's last point once it is settled.
+
+Files may arrive in any order: a result that a later file changes is replaced.
 
 The two sinks build on :class:`fleetqc.streaming.finalizing.FinalizingSink`.
 """
@@ -14,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +24,11 @@ from fleetqc.functions.columns import nan_to_null, ntz
 from fleetqc.operators import capability as cap
 from fleetqc.operators import spc
 from fleetqc.operators.current import latest_per_key
-from fleetqc.streaming.finalizing import FinalizingSink, log_between
-from fleetqc.streaming.sources import event_time, telemetry_stream
+from fleetqc.streaming.finalizing import LAST, FinalizingSink, saved
+from fleetqc.streaming.sources import telemetry_stream
 
 LATENESS = dt.timedelta(days=14)
-REPEAT_HORIZON = "1 hour"
-RUN_REACH = spc.RULE_RUN - 1
+ALERT_KEYS = ["panel_id", "timestamp", "received_at"]
 STREAM_RULES = ("seven_consecutive", "trend", "two_of_three")
 
 
@@ -49,31 +49,26 @@ def start_limit_alerts(
 ) -> StreamingQuery:
     """Alert on arriving readings whose power is strictly outside their panel's fixed limits.
 
-    ``limits_path`` holds ``panel_id, ucl, lcl``.  Exact repeats arrive
-    together in arrival order and are emitted once; a corrected re-send is a
-    different row and is judged on its own value.  The file sink and the
-    checkpoint make the output exactly-once across restarts.
+    ``limits_path`` holds ``panel_id, ucl, lcl``.  A corrected re-send is a
+    different row and is judged on its own value.  Each micro-batch writes its
+    alerts under its batch id, so a batch replayed after a restart replaces its
+    own; :func:`read_alerts` returns the table, repeats in other batches once.
     """
-    limits = spark.read.parquet(limits_path).select("panel_id", "ucl", "lcl")
+    limits = spark.read.parquet(limits_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("timestamp") >= ntz(monitor_from)).select(*ALERT_KEYS, nan_to_null("power_output_kw").alias("value"))
+        alerts = spc.beyond_fixed_limits(rows, limits).dropDuplicates(ALERT_KEYS)
+        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
+
     stream = telemetry_stream(spark, source_pattern, files_per_batch)
-    value = nan_to_null("power_output_kw")
-    watched = stream.where((F.col("timestamp") >= ntz(monitor_from)) & value.isNotNull()).select(
-        "panel_id", "timestamp", "received_at", value.alias("value"), event_time("received_at").alias("_arrival")
-    )
-    alerts = (
-        watched.join(limits, "panel_id")
-        .where((F.col("value") > F.col("ucl")) | (F.col("value") < F.col("lcl")))
-        .withWatermark("_arrival", REPEAT_HORIZON)
-        .dropDuplicatesWithinWatermark(["panel_id", "timestamp", "received_at"])
-        .drop("_arrival")
-    )
-    return (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start(alerts_dir)
-    )
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(availableNow=True).start()
+
+
+def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """The alerts of all micro-batches, one for each arrived reading."""
+    return spark.read.parquet(alerts_dir).drop("batch_id").dropDuplicates(ALERT_KEYS)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -87,23 +82,19 @@ def capability_sink(
     lsl: float = cap.EFFICIENCY_LSL,
     lateness: dt.timedelta = LATENESS,
 ) -> FinalizingSink:
-    """Daily efficiency capability per site, each day emitted once it is final."""
+    """Daily efficiency capability per site, each day emitted once it is settled."""
 
     def accept(batch: DataFrame) -> DataFrame:
         rows = within_lateness(batch, lateness)
         return rows.select("panel_id", "timestamp", "received_at", "site_id", nan_to_null("efficiency_percent").alias("efficiency_percent"))
 
-    def emit(spark: SparkSession, log: DataFrame, start: dt.datetime, end: dt.datetime, key: str) -> DataFrame:
-        day_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-        first_day = (start - dt.timedelta(days=1)).date()
-        rows = log.where(
-            (F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(end.date())) & (day_end > ntz(start)) & (day_end <= ntz(end))
-        )
-        current = _latest(rows.select("panel_id", "timestamp", "received_at", "site_id", "efficiency_percent", "day"))
+    def emit(spark: SparkSession, rows: DataFrame, batch_id: int, changed: DataFrame | None) -> DataFrame:
+        current = _latest(rows)
         valued = current.where(F.col("efficiency_percent").isNotNull())
         idx = cap.capability_indices(valued, "efficiency_percent", usl, lsl, by=["site_id", "day"])
         start_ts = F.col("day").cast("timestamp_ntz")
         return idx.select(
+            "day",
             "site_id",
             start_ts.alias("window_start"),
             (start_ts + F.expr("INTERVAL 1 DAY")).alias("window_end"),
@@ -113,7 +104,7 @@ def capability_sink(
             "cpk",
         )
 
-    return FinalizingSink(spark, root, accept, emit, lateness)
+    return FinalizingSink(spark, root, accept, emit, lateness, unit="day")
 
 
 def run_rules_sink(
@@ -126,8 +117,9 @@ def run_rules_sink(
     """Run-rule windows per panel against a fixed ``cl`` and ``std_dev`` per panel.
 
     ``baseline`` holds ``panel_id, cl, std_dev``; panels with NULL
-    ``std_dev`` are skipped.  Per panel the last six final points are kept as
-    state, so windows spanning micro-batches are found.  One row per complete
+    ``std_dev`` are skipped.  Per panel the last six settled points are kept as
+    state, so windows spanning micro-batches are found; a panel with new rows
+    before them is computed from its whole series again.  One row per complete
     window meeting a rule, at its last point: ``panel_id, rule, end_timestamp``.
     """
     limits = baseline.where(F.col("std_dev").isNotNull()).select(
@@ -138,12 +130,13 @@ def run_rules_sink(
         rows = within_lateness(batch, lateness).where(F.col("timestamp") >= ntz(monitor_from))
         return rows.select("panel_id", "timestamp", "received_at", nan_to_null("power_output_kw").alias("value"))
 
-    def emit(spark: SparkSession, log: DataFrame, start: dt.datetime, end: dt.datetime, key: str) -> DataFrame:
-        seq = int(key) if key.isdigit() else 1 << 62
-        current = _latest(log_between(log, start, end).select("panel_id", "timestamp", "received_at", "value"))
+    def emit(spark: SparkSession, rows: DataFrame, batch_id: int, changed: DataFrame | None) -> DataFrame:
+        current = _latest(rows)
         fresh = current.where(F.col("value").isNotNull()).join(limits.select("panel_id"), "panel_id", "left_semi")
         fresh = fresh.select("panel_id", "timestamp", "value", F.lit(True).alias("_new"))
-        tail = _previous_tail(spark, root, seq)
+        tail = _previous_tail(spark, root, batch_id)
+        if tail is not None and changed is not None:
+            tail = tail.join(changed, "panel_id", "left_anti")
         series = fresh if tail is None else fresh.unionByName(tail.withColumn("_new", F.lit(False)))
         hits = spc.run_rule_hits(series, ["timestamp"], ["panel_id"], baseline=limits)
         ends = hits.where(F.col("_new")).select(
@@ -153,25 +146,20 @@ def run_rules_sink(
             ).alias("rule"),
             F.col("timestamp").alias("end_timestamp"),
         )
-        # The state for the next span: each panel's last six points, found by the block windows.
-        hits.where(F.col("near_end")).select("panel_id", "timestamp", "value").write.mode("overwrite").parquet(
-            f"{root}/tail/seq={seq}"
-        )
+        if batch_id != LAST:
+            # The state for the next span: each panel's last six points, found by the block windows.
+            last = hits.where(F.col("near_end")).select("panel_id", "timestamp", "value")
+            last.write.mode("overwrite").parquet(f"{root}/tail/batch_id={batch_id}")
         return ends
 
-    return FinalizingSink(spark, root, accept, emit, lateness)
+    return FinalizingSink(spark, root, accept, emit, lateness, unit="panel_id")
 
 
-def _previous_tail(spark: SparkSession, root: str, seq: int) -> DataFrame | None:
-    """The last six final points per panel, as kept by the previous emission."""
-    try:
-        tails = spark.read.parquet(f"{root}/tail")
-    except AnalysisException:
-        return None
-    earlier = tails.where(F.col("seq") < seq).agg(F.max("seq")).collect()[0][0]
-    if earlier is None:
-        return None
-    return tails.where(F.col("seq") == earlier).select("panel_id", "timestamp", "value")
+def _previous_tail(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The last six settled points per panel, as kept by the previous emission."""
+    tails = saved(spark, f"{root}/tail")
+    earlier = tails and tails.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    return None if earlier is None else tails.where(F.col("batch_id") == earlier).select("panel_id", "timestamp", "value")
 
 
 def run_finalizing(

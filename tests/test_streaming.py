@@ -1,4 +1,4 @@
-"""Streams give the batch answer, whatever the micro-batches and restarts."""
+"""Streams give the batch answer, whatever the files, their order, the micro-batches and restarts."""
 
 from __future__ import annotations
 
@@ -6,82 +6,126 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import moments
+from fleetqc.functions.columns import moments, ntz
 from fleetqc.operators import spc
 from fleetqc.operators.current import current_readings
+from fleetqc.plans import streams
 from fleetqc.sources.tables import read_table
 from fleetqc.streaming import ingest, monitor
 
 MONITOR_FROM = dt.datetime(2023, 7, 1)
+ARRIVALS = ["in order", "out of order", "by site"]
 
 
-def arrival_files(spark, small_dir, parts: int) -> tuple[str, list[str]]:
-    """Split the telemetry table, in arrival order, into several files named like arrivals."""
-    table = read_table(spark, small_dir, "panel_performance")
-    ranked = table.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at")))
+@pytest.fixture(scope="module")
+def table(spark, small_dir):
+    return read_table(spark, small_dir, "panel_performance")
+
+
+@pytest.fixture(scope="module")
+def power(spark, table):
+    return spc.value_series(current_readings(table), "power_output_kw", ["panel_id", "timestamp"])
+
+
+def run_twice(table, arrivals: str, run) -> None:
+    """Write the telemetry as four files; ``run`` the stream after two of them and again after the others."""
+    part = F.ntile(4).over(Window.orderBy("received_at"))
+    if arrivals == "by site":
+        part = F.least(F.ascii(F.substring("panel_id", 6, 1)) - 64, F.lit(4))
+    parts = table.withColumn("_part", part)
     folder = tempfile.mkdtemp(prefix="arrivals-")
-    names = []
-    for i in range(1, parts + 1):
-        name = f"{folder}/panel_performance_{i:03d}.parquet"
-        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(name)
-        names.append(name)
-    return folder, names
+    for i, n in enumerate([1, 4, 3, 2] if arrivals == "out of order" else [1, 2, 3, 4]):
+        parts.where(F.col("_part") == n).drop("_part").coalesce(1).write.parquet(f"{folder}/panel_performance_{i}.parquet")
+        if i % 2:
+            run(f"{folder}/panel_performance_*.parquet/*.parquet")
 
 
-def test_ingest_equals_current_readings_across_restarts(spark, small_dir):
-    folder, _ = arrival_files(spark, small_dir, 4)
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_ingest_equals_current_readings(spark, table, arrivals):
     out = tempfile.mkdtemp(prefix="ingest-")
-    pattern = f"{folder}/panel_performance_*.parquet/*.parquet"
-    for _ in range(2):
-        q = ingest.start_readings_ingest(spark, pattern, f"{out}/table", f"{out}/ck", files_per_batch=1)
-        q.awaitTermination()
-    got = ingest.read_readings(spark, f"{out}/table")
-    want = current_readings(read_table(spark, small_dir, "panel_performance"))
+    run_twice(
+        table, arrivals, lambda files: ingest.start_readings_ingest(spark, files, f"{out}/table", f"{out}/ck", 1).awaitTermination()
+    )
+    got, want = ingest.read_readings(spark, f"{out}/table"), current_readings(table)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_capability_stream_equals_batch(spark, small_dir):
-    folder, _ = arrival_files(spark, small_dir, 5)
-    pattern = f"{folder}/panel_performance_*.parquet/*.parquet"
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_alerts_equal_batch(spark, table, power, arrivals):
+    out = tempfile.mkdtemp(prefix="alerts-")
+    spread = power.where(F.col("timestamp") < ntz(MONITOR_FROM)).groupBy("panel_id").agg(*moments("value"))
+    limits = spread.select("panel_id", (F.col("mean") + F.col("std_dev")).alias("ucl"), (F.col("mean") - F.col("std_dev")).alias("lcl"))
+    limits.write.parquet(f"{out}/limits")
+    run_twice(
+        table,
+        arrivals,
+        lambda files: monitor.start_limit_alerts(
+            spark, files, f"{out}/limits", f"{out}/alerts", f"{out}/ck", MONITOR_FROM, 1
+        ).awaitTermination(),
+    )
+    got = [tuple(r) for r in monitor.read_alerts(spark, f"{out}/alerts").select("panel_id", "timestamp", "received_at").collect()]
+    bounds = {r.panel_id: (r.lcl, r.ucl) for r in spark.read.parquet(f"{out}/limits").where("ucl is not null").collect()}
+    want = set()
+    for r in table.where(F.col("timestamp") >= ntz(MONITOR_FROM)).select("panel_id", "timestamp", "received_at", "power_output_kw").collect():
+        low, high = bounds.get(r.panel_id, (float("-inf"), float("inf")))
+        if r.power_output_kw is not None and (r.power_output_kw < low or r.power_output_kw > high):
+            want.add((r.panel_id, r.timestamp, r.received_at))
+    assert want and len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_capability_equals_batch(spark, table, arrivals):
     out = tempfile.mkdtemp(prefix="cap-")
     sink = monitor.capability_sink(spark, f"{out}/state")
-    monitor.run_finalizing(spark, sink, pattern, f"{out}/ck", files_per_batch=2, finish=False)
-    monitor.run_finalizing(spark, sink, pattern, f"{out}/ck", files_per_batch=2)
-    got = sink.results().select("site_id", "window_start", "n", "mean")
-    table = read_table(spark, small_dir, "panel_performance")
-    kept = monitor.within_lateness(table)
-    cur = current_readings(kept).where(F.col("efficiency_percent").isNotNull())
-    want = cur.groupBy("site_id", F.date_trunc("day", "timestamp").cast("timestamp_ntz").alias("window_start")).agg(*moments("efficiency_percent")).select(
-        "site_id", "window_start", "n", "mean"
-    )
-    g = {(r.site_id, r.window_start): (r.n, r.mean) for r in got.collect()}
-    w = {(r.site_id, r.window_start): (r.n, r.mean) for r in want.collect()}
-    assert g.keys() == w.keys()
-    for k in w:
-        assert g[k][0] == w[k][0] and g[k][1] == pytest.approx(w[k][1])
-
-
-def test_run_rules_stream_equals_batch(spark, small_dir):
-    folder, _ = arrival_files(spark, small_dir, 6)
-    pattern = f"{folder}/panel_performance_*.parquet/*.parquet"
-    table = read_table(spark, small_dir, "panel_performance")
-    series = spc.value_series(current_readings(table), "power_output_kw", ["panel_id", "timestamp"])
-    before = series.where(F.col("timestamp") < F.lit("2023-07-01 00:00:00").cast("timestamp_ntz"))
-    baseline = before.groupBy("panel_id").agg(*moments("value")).select("panel_id", F.col("mean").alias("cl"), "std_dev").cache()
+    run_twice(table, arrivals, lambda files: monitor.run_finalizing(spark, sink, files, f"{out}/ck", files_per_batch=1))
+    cur = current_readings(monitor.within_lateness(table)).where(F.col("efficiency_percent").isNotNull())
+    day = F.to_date("timestamp").cast("timestamp_ntz").alias("window_start")
+    want = {(r.site_id, r.window_start): (r.n, r.mean) for r in cur.groupBy("site_id", day).agg(*moments("efficiency_percent")).collect()}
+    rows = sink.results().collect()
+    got = {(r.site_id, r.window_start): (r.n, r.mean) for r in rows}
+    assert want and len(rows) == len(want) and got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1])
+
+
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_run_rules_equal_batch(spark, table, power, arrivals):
+    before = power.where(F.col("timestamp") < ntz(MONITOR_FROM))
     out = tempfile.mkdtemp(prefix="rules-")
+    before.groupBy("panel_id").agg(*moments("value")).select("panel_id", F.col("mean").alias("cl"), "std_dev").write.parquet(f"{out}/baseline")
+    baseline = spark.read.parquet(f"{out}/baseline")
     sink = monitor.run_rules_sink(spark, f"{out}/state", baseline, MONITOR_FROM)
-    monitor.run_finalizing(spark, sink, pattern, f"{out}/ck", files_per_batch=1)
-    got = set(tuple(r) for r in sink.results().select("panel_id", "rule", "end_timestamp").collect())
+    run_twice(table, arrivals, lambda files: monitor.run_finalizing(spark, sink, files, f"{out}/ck", files_per_batch=1))
+    got = [tuple(r) for r in sink.results().select("panel_id", "rule", "end_timestamp").collect()]
+
     watched = spc.value_series(current_readings(monitor.within_lateness(table)), "power_output_kw", ["panel_id", "timestamp"])
-    watched = watched.where(F.col("timestamp") >= F.lit("2023-07-01 00:00:00").cast("timestamp_ntz"))
-    limits = baseline.where(F.col("std_dev").isNotNull()).select("panel_id", "cl", "std_dev", F.lit(None).cast("double").alias("ucl"), F.lit(None).cast("double").alias("lcl"))
-    watched = watched.join(limits.select("panel_id"), "panel_id", "left_semi")
-    hits = spc.run_rule_hits(watched, ["timestamp"], ["panel_id"], baseline=limits)
+    series: dict[str, list] = {}
+    for r in watched.where(F.col("timestamp") >= ntz(MONITOR_FROM)).orderBy("panel_id", "timestamp").collect():
+        series.setdefault(r.panel_id, []).append((r.timestamp, r.value))
     want = set()
-    for r in hits.collect():
-        for rule in monitor.STREAM_RULES:
-            if r[f"end_{rule}"]:
-                want.add((r.panel_id, rule, r.timestamp))
-    assert got == want
+    for r in baseline.where("std_dev is not null").collect():
+        points = series.get(r.panel_id, [])
+        for i, (time, _) in enumerate(points):
+            seven, three = [v for _, v in points[i - 6 : i + 1]] if i >= 6 else [], [v for _, v in points[i - 2 : i + 1]] if i >= 2 else []
+            if seven and (all(v > r.cl for v in seven) or all(v < r.cl for v in seven)):
+                want.add((r.panel_id, "seven_consecutive", time))
+            steps = [b - a for a, b in zip(seven, seven[1:])]
+            if seven and (all(s > 0 for s in steps) or all(s < 0 for s in steps)):
+                want.add((r.panel_id, "trend", time))
+            if max(sum(v > r.cl + 2 * r.std_dev for v in three), sum(v < r.cl - 2 * r.std_dev for v in three)) >= 2:
+                want.add((r.panel_id, "two_of_three", time))
+    assert want and len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize(
+    "job", [streams.telemetry_stream_ingest, streams.stream_limit_alerts, streams.stream_capability, streams.stream_run_rules]
+)
+def test_a_job_started_again_resumes(spark, small_dir, job):
+    run_dir = tempfile.mkdtemp(prefix="job-")
+    first = job(spark, small_dir, run_dir)
+    n = first.count()
+    again = job(spark, small_dir, run_dir)
+    assert again.exceptAll(first).isEmpty() and again.count() == n
