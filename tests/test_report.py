@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import format_fixed
 from fleetqc.operators import report
+from fleetqc.operators.current import current_failures, current_readings
+from fleetqc.sources.tables import read_table
 
 
 def card(spark, **values):
@@ -65,3 +67,11 @@ def test_report_text(spark):
     at = text.index("-- How well efficiency keeps its limits")
     assert text[at + 1 : at + 6] == ["Cp: 1.500", "Cpu: 1.800", "Cpl: 1.200", "Cpk: 1.200", "-- How often panels fail"]
     assert text[at + 6 :] == ["MTBF_hours: 480.00", "MTTR_hours: 160.00", "availability_percent: 75.00", "failure_rate: 0.002083"]
+
+
+def test_status_counts_are_those_of_the_scorecard(spark, small_dir):
+    readings = current_readings(read_table(spark, small_dir, "panel_performance"))
+    failures = current_failures(read_table(spark, small_dir, "failure_events"))
+    counts = report.value_counts(readings, failures, ["site_id"])
+    card = report.scorecard(readings, failures, ["site_id"]).select(*counts.columns)
+    assert sorted(counts.collect(), key=str) == sorted(card.collect(), key=str) and not counts.isEmpty()
