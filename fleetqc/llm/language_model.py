@@ -1,160 +1,194 @@
 """Stupid-backoff scores of documents, computed with tables of n-gram counts.
 
-The score of a word after another is their pair's count over the first word's
-count, or, for a pair unseen elsewhere, 0.4 times the word's share of the corpus
-(Brants et al., 2007). The most frequent words are numbered and the others, with
-all words that occur once, share number 0. Pairs are counted over all documents; the counts are partitioned by
-hash and joined to each document's pairs, whose scores are summed.
-
-Pairs of two very frequent words occur in most documents. Their number is
-fixed, so their counts are kept at hand where the texts are read, and no pair
-that is shuffled makes up a large share of the rows.
+The score of a word after others is their n-gram's count over the count of the
+words before it or, for an n-gram unseen elsewhere, 0.4 times the score after
+one word less; the last resort is the word's share of the corpus (Brants et
+al., 2007). Every word and every n-gram has a 64-bit hash and a count of its own.
+
+Documents are dealt into blocks of bounded size. Each block sends the counts of
+its n-grams to tables that are partitioned by hash, and gets back what other
+blocks add to them. The counts travel as packed arrays, one for each block and
+partition, so a very frequent n-gram is one entry for each block.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import repeat
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetqc.llm.tables import fixed, map_rows, texts_of
+from fleetqc.llm.tables import texts_of
 
-WORDS = 1 << 16
-#: The number of a text's start; it serves as the word before the first one.
-START = WORDS - 1
-#: Words numbered below this are very frequent.
-FREQUENT = 128
 BACKOFF = 0.4
+#: Bytes of text that a block is meant to hold.
+BLOCK_BYTES = 9_000_000
+#: Joins the hash of an n-gram's first words with that of its last one.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: The keys that count all texts (their starts serve as words before the first ones) and all words.
+START, ALL = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over column ``text``; words are lower-cased and separated by white space.
+class WordHashes(dict):
+    """Word -> 64-bit hash, computed at the first use and kept for a while."""
 
-    The null word stands for all words together.
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+        key = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return key
+
+
+_hashes = WordHashes()  # of this Python worker
+
+
+def grams_of(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Words of each text, the keys of the n-grams that end at each word by length, and each word's place in its text.
+
+    Words are lower-cased and separated by white space. An n-gram may begin
+    with the start of its text; where it would begin earlier, its key is void.
     """
+    each = []
+    for text in texts:
+        words = (text.as_py() or "").lower().split()
+        each.append(np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)))
+    sizes = np.array([len(w) for w in each], np.int64)
+    words = np.concatenate([*each, np.zeros(0, np.uint64)])
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [words]
+    for _ in range(1, order):
+        before = np.roll(grams[-1], 1)
+        if len(grams) == 1:
+            before[place == 0] = START
+        grams.append(before * FACTOR + words)
+    return sizes, grams, place
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def out() -> pa.RecordBatch:
-            words, n = [None, *counts], [sum(counts.values()), *counts.values()]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+class Counted:
+    """The n-grams of one length in a block: their keys in order, and how often each occurs."""
 
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update((text.as_py() or "").lower().split())
-                if len(counts) > 500_000:
-                    yield out()
-                    counts.clear()
-        yield out()
+    def __init__(self, grams: np.ndarray, place: np.ndarray, length: int):
+        self.at = np.flatnonzero(place >= length - 2)
+        grams = grams[self.at]
+        self.order = np.argsort(grams, kind="stable")
+        grams = grams[self.order]
+        self.new = np.ones(len(grams), bool)
+        self.new[1:] = grams[1:] != grams[:-1]
+        self.keys, self.n = grams[self.new], _sizes(self.new)
 
-    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def spread(self, totals: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the words in ``at``: their n-gram's number in ``totals``, and its uses in the same text."""
+        text = text[self.at][self.order]
+        own = self.new.copy()
+        own[1:] |= text[1:] != text[:-1]  # the order is stable, so a text's uses stand together
+        uses = _sizes(own)
+        total, mine = np.empty(len(text)), np.empty(len(text))
+        total[self.order], mine[self.order] = np.repeat(totals, self.n), np.repeat(uses, uses)
+        return total, mine
 
 
-def number_words(docs: DataFrame) -> tuple[list[tuple[str, int]], int]:
-    """The at most 65,534 most frequent words with their counts, and the number of all words.
+def _sizes(first: np.ndarray) -> np.ndarray:
+    """Lengths of the runs that begin where ``first`` holds."""
+    return np.diff(np.append(np.flatnonzero(first), len(first)))
 
-    They occur at least twice, and words with equal counts are in or out together.
-    """
-    counted = fixed(word_counts(docs).where("n > 1 or word is null"))
-    total = counted.where("word is null").first()
-    sizes = counted.where("word is not null").groupBy("n").count().orderBy(F.desc("n"))
-    least, left = None, WORDS - 2
-    for r in sizes.toLocalIterator():
-        left -= r["count"]
-        if left < 0:
-            break
-        least = r.n
-    top = counted.where(F.col("word").isNotNull() & (F.col("n") >= least)).collect() if least else []
-    return sorted(((r.word, r.n) for r in top), key=lambda w: (-w[1], w[0])), total.n if total else 0
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then the second ones and so on; the high ones compress well."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return planes.T.copy().view(">u8").ravel()
 
 
-def pairs_of(text: str | None, number: dict[str, int]) -> np.ndarray:
-    """The pairs of successive words, as first * 65,536 + second."""
-    words = (text or "").lower().split()
-    pairs = np.fromiter(map(number.get, words, repeat(0)), np.uint32, len(words))
-    pairs[1:] += pairs[:-1] << np.uint32(16)
-    pairs[:1] += np.uint32(START << 16)
-    return pairs
+def pack_numbers(n: np.ndarray) -> bytes:
+    return zlib.compress(_planes(n).tobytes(), 1)
 
 
-def frequent(pairs: np.ndarray) -> np.ndarray:
-    """Which pairs have two very frequent words."""
-    first, second = pairs >> 16, pairs & (WORDS - 1)
-    return ((first < FREQUENT) | (first == START)) & (second < FREQUENT)
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return _numbers(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)).astype(np.int64)
 
 
-def count_pairs(docs: DataFrame, number: Callable[[], dict[str, int]], which: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``pair`` and its count ``n`` in all texts, for the pairs that ``which`` selects."""
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, as their steps; only the three high bytes of these are worth compressing."""
+    steps = _planes(np.diff(keys, prepend=np.uint64(0)))
+    return steps[3:].tobytes() + zlib.compress(steps[:3].tobytes(), 1)
 
-    def rows(batch: pa.RecordBatch) -> Iterator[list]:
-        chosen = [p[which(p)] for p in (pairs_of(t.as_py(), number()) for t in batch.column(0))]
-        if chosen:
-            pairs, n = np.unique(np.concatenate(chosen), return_counts=True)
-            yield [pa.array(pairs.view(np.int32)), pa.array(n)]
 
-    found = map_rows(docs.select("text"), rows, T._parse_datatype_string("pair int, n long"))
-    return found.groupBy("pair").agg(F.sum("n").alias("n"))
+def unpack_keys(data: bytes, n: int) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(data[5 * n :]) + data[: 5 * n], np.uint8).reshape(8, n)
+    return np.cumsum(_numbers(steps), dtype=np.uint64)
 
 
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_score`` (mean natural logarithm per word) of every row.
 
-    All rows of ``docs`` form the corpus. A pair counts as unseen for a document
-    if no other one has it, so a text does not vouch for itself. Null and blank
-    texts have no words and a null score; repeated rows get the same result.
+    All rows of ``docs`` form the corpus, and n-grams have up to ``order``
+    words. An n-gram of two or more words counts as unseen for a document if no
+    other one has it, so a text does not vouch for itself. Null and blank texts
+    have no words and a null score; repeated rows get the same result.
     """
     source = texts_of(docs, id_col, text_col)
-    top, total = number_words(source)
-    counts = np.array([total - sum(n for _, n in top), *(n for _, n in top), *[0] * (WORDS - 2 - len(top)), source.count()], float)
-    logs = np.log(np.maximum(counts, 1))
-    shared = docs.sparkSession.sparkContext.broadcast({word: i + 1 for i, (word, _) in enumerate(top)})
-
-    def number() -> dict[str, int]:
-        return shared.value
-
-    common = {r.pair & 0xFFFFFFFF: r.n for r in count_pairs(source, number, frequent).collect()}
-    known = np.array(sorted(common), np.uint32)
-    known_n = np.array([common[p] for p in known.tolist()], float)
-    back = logs + np.log(BACKOFF) - np.log(max(total, 1))
-
-    def scored(batch: pa.RecordBatch) -> Iterator[list]:
-        owner, pairs, counts, sums = [], [], [], []
-        for i, text in enumerate(batch.column(1)):
-            pair, n = np.unique(pairs_of(text.as_py(), number()), return_counts=True)
-            often = frequent(pair)
-            p, m = pair[often], n[often]
-            others = known_n[np.searchsorted(known, p)] - m if len(p) else m
-            each = np.where(others > 0, np.log(np.maximum(others, 1)) - logs[p >> 16], back[p & (WORDS - 1)])
-            # The first row of a document has no pair, but the number of its words and what is scored already.
-            owner.append(np.full(1 + int((~often).sum()), i))
-            pairs += [[0], pair[~often].view(np.int32)]
-            counts += [[n.sum()], n[~often]]
-            sums += [[float((m * each).sum())], np.full(int((~often).sum()), np.nan)]
-        if owner:
-            done = np.concatenate(sums)
-            yield [batch.column(0).take(pa.array(np.concatenate(owner))), pa.array(np.concatenate(pairs).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int32)), pa.array(done, mask=np.isnan(done))]
-
-    # Rows with the same id and text share a key; their sums and word counts grow alike.
-    keyed = source.select(F.xxhash64("doc_id", "text").alias("doc"), "text")
-    own = map_rows(keyed, scored, T._parse_datatype_string("doc long, pair int, n int, done double"))
-    joined = own.where("done is null").drop("done").join(count_pairs(source, number, lambda p: ~frequent(p)).withColumnRenamed("n", "all"), "pair")
-
-    def table(values: np.ndarray) -> Column:
-        return F.split(F.lit(",".join(f"{v:.6f}" for v in values)), ",").cast("array<double>")
-
-    first = F.shiftrightunsigned("pair", 16)
-    seen = F.log(F.col("all") - F.col("n")) - F.get(table(logs), first)
-    each = F.when(F.col("all") > F.col("n"), seen).otherwise(F.get(table(back), F.col("pair").bitwiseAND(WORDS - 1)))
-    parts = joined.select("doc", (F.col("n") * each).alias("sum"), F.lit(0).alias("n"), F.lit(0).alias("copies"))
-    parts = parts.union(own.where("done is not null").select("doc", "done", "n", F.lit(1)))
-    sums = parts.groupBy("doc").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"), F.sum("copies").alias("copies"))
-    ids = source.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"))
-    n_words = (F.col("n") / F.col("copies")).cast("long").alias("n_words")
-    return ids.join(sums, "doc").select("doc_id", n_words, F.when(F.col("n") > 0, F.col("sum") / F.col("n")).alias("log_score"))
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    dealt = source.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+
+    def counted(table: pa.Table) -> pa.Table:
+        sizes, grams, place = grams_of(table["text"], order)
+        found = [np.unique(g[place >= i - 1], return_counts=True) for i, g in enumerate(grams)]
+        keys = np.concatenate([*(k for k, _ in found), np.array([START, ALL])])
+        n = np.concatenate([*(n for _, n in found), [len(sizes), len(place)]])
+        del grams, found
+        by_key = np.argsort(keys, kind="stable")
+        keys, n = keys[by_key], n[by_key]
+        part = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        ends = np.searchsorted(part, np.arange(blocks + 1))
+        own = [(p, slice(ends[p], ends[p + 1])) for p in range(blocks) if ends[p] < ends[p + 1]]
+        block = pa.repeat(table["block"][0], len(own))
+        columns = [pa.array([p for p, _ in own], pa.int32()), block, pa.array([pack_keys(keys[s]) for _, s in own]), pa.array([pack_numbers(n[s]) for _, s in own])]
+        return pa.table(columns, ["part", "block", "keys", "n"])
+
+    def added(table: pa.Table) -> pa.Table:
+        """What the other blocks add to each block's counts, in the order in which it sent them."""
+        each = [unpack_numbers(n.as_py()) for n in table["n"]]
+        keys = np.concatenate([unpack_keys(k.as_py(), len(n)) for k, n in zip(table["keys"], each)])
+        ends, n = np.cumsum([len(n) for n in each])[:-1], np.concatenate(each)
+        by_key = np.argsort(keys)
+        new = np.ones(len(keys), bool)
+        new[1:] = np.diff(keys[by_key]) != 0
+        others = np.empty(len(keys), np.int64)
+        others[by_key] = np.repeat(np.add.reduceat(n[by_key], np.flatnonzero(new)), _sizes(new))
+        more = pa.array([pack_numbers(x) for x in np.split(others - n, ends)])
+        return pa.table([table["part"], table["block"], more], ["part", "block", "n"])
+
+    def scored(table: pa.Table, more: pa.Table) -> pa.Table:
+        sizes, grams, place = grams_of(table["text"], order)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        found = [Counted(g, place, i + 1) for i, g in enumerate(grams)]
+        del grams
+        by_key = np.argsort(np.concatenate([*(f.keys for f in found), np.array([START, ALL])]), kind="stable")
+        totals = np.concatenate([*(f.n for f in found), [len(sizes), len(place)]])
+        totals[by_key] += np.concatenate([unpack_numbers(n.as_py()) for n in more.sort_by("part")["n"]])
+        *totals, (texts, words) = np.split(totals, np.cumsum([len(f.n) for f in found]))
+        logs = before = np.zeros(len(place))
+        for i, (f, n) in enumerate(zip(found, totals)):
+            total, own = f.spread(n, text)
+            if i:
+                context = np.where(place == 0, texts, np.roll(before, 1))[f.at]
+                seen = np.log(np.maximum(total - own, 1)) - np.log(context)
+                logs[f.at] = np.where(total > own, seen, logs[f.at] + np.log(BACKOFF))
+            else:
+                logs = np.log(total) - np.log(max(words, 1))
+            before = np.zeros(len(place))
+            before[f.at] = total
+        mean = np.bincount(text, logs, len(sizes)) / np.maximum(sizes, 1)
+        return pa.table([table["doc_id"], pa.array(sizes), pa.array(mean, mask=sizes == 0)], ["doc_id", "n_words", "log_score"])
+
+    counts = dealt.groupBy("block").applyInArrow(counted, "part int, block int, keys binary, n binary")
+    others = counts.repartition(blocks, "part").groupBy("part").applyInArrow(added, "part int, block int, n binary").repartition(blocks, "block")
+    result = T.StructType([source.schema["doc_id"], *T._parse_datatype_string("n_words long, log_score double")])
+    return dealt.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(scored, result)
