@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from fleetqc.llm.tables import fixed, texts_of
 from fleetqc.llm.token_counts import PRE_TOKENS, byte_alphabet, read_tokenizer
 
-PIECE = "start long, length long, ids_crc32 long, doc_tokens long, block int, slot long"
+PIECE = "start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, block int, slot long"
 
 
 def read_encoder(path: str) -> dict:
@@ -72,9 +72,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
         encode, block = _encoders[key].encode, TaskContext.get().partitionId()
         slots: dict[int, int] = {}
         for batch in batches:
-            rows, owner = [], []
+            rows, owner, tokens = [], [], [np.zeros(0, "<u4")]
             for i, text in enumerate(batch.column(1)):
                 ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                tokens.append(ids)
                 start = 0
                 for length in cut(len(ids), capacity):
                     slot = slots[length] = slots.get(length, -1) + 1
@@ -83,9 +84,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
                     start += length
             values = np.array(rows, np.int64).reshape(-1, 6).T
             types = [pa.int64()] * 4 + [pa.int32(), pa.int64()]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "block", "slot"]
-            ids = batch.column(0).take(pa.array(owner, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, *[pa.array(v).cast(t) for v, t in zip(values, types)]], names)
+            columns = [pa.array(v).cast(t) for v, t in zip(values, types)]
+            # The pieces follow each other as the ids do, so their lengths cut the ids of the batch.
+            ends = np.concatenate(([0], np.cumsum(values[1]))).astype(np.int32)
+            columns.insert(2, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).astype(np.int32))))
+            names = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "block", "slot"]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), *columns], names)
 
     return docs.mapInArrow(run, schema)
 
@@ -101,7 +105,7 @@ def pack(
     """Pack every document, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (in its document),
-    ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers),
+    ``length``, ``ids`` (its token ids), ``ids_crc32`` (of these as little-endian 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (in its sequence). Each id of
     a document lies in exactly one piece, and every sequence is full or has a
     power of two as its length. A null text is packed as an empty one; repeated
@@ -127,11 +131,11 @@ def pack(
     digit = F.length(F.bin(place.bitwiseXOR(odd))) - 1
     group = F.when(full, F.lit(63)).otherwise(digit)
     within = F.when(full, place).otherwise(place - F.expr("shiftleft(shiftright(place, digit), digit)"))
-    joined = cuts.join(counts, (F.col("length") == F.col("_length")) & (F.col("block") == F.col("_block")))
+    joined = cuts.join(F.broadcast(counts), (F.col("length") == F.col("_length")) & (F.col("block") == F.col("_block")))
     joined = joined.withColumns({"place": place, "digit": digit.cast("int"), "bin": F.floor(number / each)})
     bits = F.length(F.bin("length")) - 1
     return joined.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens",
+        "doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens",
         ((F.col("bin") * 64 + bits) * 64 + group).cast("long").alias("sequence_id"),
         (within * F.col("length")).cast("long").alias("offset"),
     )

@@ -45,8 +45,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of at most 1,024 tokens."""
-    return packing.pack(read(spark, folder, "documents"), byte_bpe_tokenizer(), capacity=1024)
+    """Where all documents lie in training sequences of at most 1,024 tokens, with checksums of their token ids."""
+    return packing.pack(read(spark, folder, "documents"), byte_bpe_tokenizer(), capacity=1024).drop("ids")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,4 +18,6 @@ def test_stages_keep_columns_and_clean_documents(spark, medium_dir):
     assert docs.where(F.col("text").rlike(r"@mail\d")).count() == 0
     pieces = corpus_pipeline.pack(spark, docs, medium_dir)
     assert pieces.select("doc_id").distinct().count() == kept[3]
-    assert corpus_pipeline.run(spark, medium_dir).count() == pieces.count()
+    result = corpus_pipeline.run(spark, medium_dir)
+    assert result.count() == pieces.count()
+    assert result.where(F.size("ids") != F.col("length")).count() == 0

@@ -60,6 +60,7 @@ def test_packing_is_an_exact_round_trip_without_padding(spark, texts, capacity):
         for r in sorted(documents[i], key=lambda r: r.start):
             assert r.start == end and r.doc_tokens == len(ids)
             end += r.length
+            assert r.ids == ids[r.start : end].tolist()
             assert r.ids_crc32 == zlib.crc32(ids[r.start : end].tobytes())
         assert end == len(ids)
     for parts in sequences.values():
