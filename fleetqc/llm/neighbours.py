@@ -99,7 +99,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def sample_width(sample: np.ndarray, k: int, factor: float) -> float:
-    """Slot width: ``factor`` times the median distance to the k-th neighbour within the sample."""
+    """Slot width: ``factor`` times the median distance to the k-th neighbour among the sample's distinct vectors."""
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     squares = (sample**2).sum(axis=1)
     near = [np.partition(np.maximum(squares + squares[i] - 2 * sample @ sample[i], 0), min(k, len(sample) - 1))[min(k, len(sample) - 1)] for i in range(0, len(sample), 10)]
     return factor * float(np.sqrt(np.median(near))) or 1.0
@@ -156,6 +157,12 @@ def _first(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) ->
     return query[keep], vector[keep], score[keep]
 
 
+def _blocks(df: DataFrame, name: str) -> DataFrame:
+    """All rows in blocks of about ``BLOCK``, as arrays in column ``name``."""
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(df.count() // BLOCK + 1))
+    return df.groupBy(part.alias("part")).agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)).select(name)
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -174,8 +181,9 @@ def nearest(
     vectors, the first by the hash of their id. Ids are integers that identify
     a vector: a query never finds its own id, and repeated rows count once.
     Vectors that are null or zero or hold null or non-finite components take no
-    part; all others must have the same length. A query may find fewer than
-    ``k`` vectors if its buckets hold fewer.
+    part; all others must have the same length. Queries whose buckets hold fewer
+    than ``k`` others are compared with every vector, so a query has fewer than
+    ``k`` rows only if there are fewer other vectors.
     """
     rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
     some = rows.orderBy(F.xxhash64("vec_id")).limit(sample).select("vector").toArrow()["vector"].combine_chunks()
@@ -207,4 +215,16 @@ def nearest(
     met = _spread(groups, large, True).join(members, ["table", "key", "part"]).select("queries", "members")
     best = met.mapInArrow(_closest(k), "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def ranked(df: DataFrame) -> DataFrame:
+        return df.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = fixed(ranked(best))
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    every, short = (df.select(F.col("vec_id").cast("long"), "vector") for df in (rows, asked))
+    short = fixed(short.join(served, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    pairs = _blocks(short, "queries").crossJoin(_blocks(every, "members"))
+    exact = pairs.mapInArrow(_closest(k), "query_id long, vec_id long, score double").distinct()
+    return found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(*found.columns).union(ranked(exact))

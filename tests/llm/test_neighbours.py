@@ -43,6 +43,21 @@ def test_copies_ties_and_odd_vectors(spark):
     assert neighbours.nearest(vectors.where("false"), vectors).count() == 0
 
 
+def test_isolated_vectors_find_k_neighbours(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate((rng.normal(size=(700, 8)), 1000 * rng.normal(size=(30, 8))))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id >= 700")).collect()
+    for i in range(700, 730):
+        order = np.argsort(((x - x[i]) ** 2).sum(axis=1))
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == i] == order[1:11].tolist()
+
+
+def test_the_slot_width_ignores_copies():
+    x = np.random.default_rng(5).normal(size=(100, 8))
+    assert np.isclose(neighbours.sample_width(np.repeat(x, 20, axis=0), 10, 2.2), neighbours.sample_width(x, 10, 2.2))
+
+
 def test_probes_visit_the_own_bucket_first_and_never_repeat():
     order = neighbours.probing_order(8, 80)
     assert order[0] == () and len(set(order)) == 80
