@@ -91,7 +91,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Distinct ``vec_id`` and ``vector`` (doubles) without null, zero or non-finite vectors."""
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    return rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

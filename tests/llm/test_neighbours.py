@@ -53,6 +53,13 @@ def test_isolated_vectors_find_k_neighbours(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == i] == order[1:11].tolist()
 
 
+def test_repeated_rows_do_not_displace_neighbours(spark):
+    rows = [(i, [1.0 + i / 1000, 1.0]) for i in range(30)]
+    vectors = spark.createDataFrame(rows + rows[:2] * 40, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 11))
+
+
 def test_the_slot_width_ignores_copies():
     x = np.random.default_rng(5).normal(size=(100, 8))
     assert np.isclose(neighbours.sample_width(np.repeat(x, 20, axis=0), 10, 2.2), neighbours.sample_width(x, 10, 2.2))
