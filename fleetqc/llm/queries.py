@@ -22,8 +22,10 @@ from fleetqc.llm import (
     surrogates,
     token_counts,
     toxicity,
+    warc,
 )
 from fleetqc.llm.tables import read
+from fleetqc.session import new_run_dir
 
 
 def byte_bpe_tokenizer() -> str:
@@ -113,3 +115,20 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document by the n-gram counts of all documents."""
     return language_model.score(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How each page lies in web archives: its payload's size and digest, and the page it repeats.
+
+    Writes the archives, reads them back and returns the index of their captures.
+    """
+    archive = f"{new_run_dir(spark, 'warc')}/archive"
+    warc.write(read(spark, folder, "pages"), archive)
+    return warc.capture_index(warc.read(spark, archive)).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url_key",
+    )
