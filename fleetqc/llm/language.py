@@ -126,8 +126,12 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def rows(batch: pa.RecordBatch) -> Iterator[list]:
         known = Model(*shared.value)
-        found = [ngram_counts(t.as_py()) if known.languages else None for t in batch.column(1)]
-        results = [(UNKNOWN, 0.0, False) if c is None else decode(known, c) for c in found]
+
+        def result(text: str | None) -> tuple[str, float, bool]:
+            counts = ngram_counts(text) if known.languages else None
+            return (UNKNOWN, 0.0, False) if counts is None else decode(known, counts)
+
+        results = [result(t.as_py()) for t in batch.column(1)]
         yield [batch.column(0), *([r[i] for r in results] for i in range(3))]
 
     return map_rows(source, rows, T.StructType([source.schema["doc_id"], *fields]))
