@@ -30,6 +30,8 @@ MAINTENANCE_TOLERANCE_MONTHS = 0.1
 MAINTENANCE_HOUR = 10
 READING_STEP_HOURS = 6
 FAILURE_RATE_PER_YEAR = 0.05
+#: Noon irradiance under a clear sky at the equinox, before the daily rise.
+CLEAR_SKY_W_M2 = 800.0
 
 # Nominal efficiency midpoint (percent) and yearly degradation rate per panel type.
 PANEL_BASE_EFFICIENCY = {"monocrystalline": 20.0, "polycrystalline": 16.5, "thin_film": 14.0}

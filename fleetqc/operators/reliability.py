@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetqc.functions.columns import normalize_failure_type, safe_ratio
+from fleetqc.operators.enrich import DAYS_PER_YEAR, with_repair_estimate
 from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks
 
 OBSERVATION_HOURS = 4320.0
@@ -171,3 +173,76 @@ def daily_availability(
         "lost_hours",
         F.when(capacity > 0, 100.0 * (1 - F.col("lost_hours") / capacity)).alias("availability_pct"),
     )
+
+
+def failure_rate_by_age(panels: DataFrame, failures: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Failures per panel-year at each whole year of panel age.
+
+    A panel is observed from its installation or ``start``, whichever is later,
+    up to its decommissioning or ``end``. Its time is divided into years of age
+    by whole days, so every observed day belongs to one row; panels have one
+    row for each year of age, not for each day. Failures on other days are left out.
+    """
+    first = F.greatest("installation_date", F.lit(start))
+    last = F.least("decommissioned_date", F.lit(end))
+
+    def age(date: str) -> Column:
+        return F.datediff(date, "installation_date")
+
+    observed = panels.where("installation_date is not null").select("panel_id", "installation_date", first.alias("first"), last.alias("last")).where("first < last")
+    year = F.floor(F.col("day") / DAYS_PER_YEAR).cast("int")
+    spans = observed.select(age("first").alias("from"), age("last").alias("to"))
+    years = F.sequence(F.floor(F.col("from") / DAYS_PER_YEAR).cast("int"), F.floor((F.col("to") - 1) / DAYS_PER_YEAR).cast("int"))
+    spans = spans.select("from", "to", F.explode(years).alias("age_years"))
+    days = F.least("to", F.ceil((F.col("age_years") + 1) * DAYS_PER_YEAR)) - F.greatest("from", F.ceil(F.col("age_years") * DAYS_PER_YEAR))
+    time = spans.groupBy("age_years").agg((F.sum(days) / DAYS_PER_YEAR).alias("panel_years"))
+    hits = failures.select("panel_id", "failure_date").join(observed, "panel_id").where("failure_date >= first and failure_date < last")
+    hits = hits.select(age("failure_date").alias("day")).groupBy(year.alias("age_years")).agg(F.count("*").alias("failures"))
+    rows = time.join(hits, "age_years", "left").withColumn("failures", F.coalesce("failures", F.lit(0)))
+    return rows.select("age_years", "panel_years", "failures", (F.col("failures") / F.col("panel_years")).alias("failures_per_panel_year"))
+
+
+def recurrences(failures: DataFrame, days: int, judged_until: dt.date) -> DataFrame:
+    """How often the same type of failure returns on the same panel within ``days``, per type.
+
+    Failures of one panel, type and date are counted first, so the search for
+    the next date sees a panel's distinct dates only. Failures after
+    ``judged_until`` count as recurrences, but are not judged themselves.
+    """
+    dated = failures.select("panel_id", "failure_date", normalize_failure_type("failure_type").alias("failure_type"))
+    dated = dated.where("failure_date is not null and failure_type is not null").groupBy("panel_id", "failure_type", "failure_date").agg(F.count("*").alias("n"))
+    following = F.lead("failure_date").over(Window.partitionBy("panel_id", "failure_type").orderBy("failure_date"))
+    gap = F.datediff(following, "failure_date")
+    judged = dated.withColumn("gap", F.when(gap <= days, gap)).where(F.col("failure_date") <= F.lit(judged_until))
+    again = F.coalesce(F.sum(F.when(F.col("gap").isNotNull(), F.col("n"))), F.lit(0))
+    result = judged.groupBy("failure_type").agg(F.sum("n").alias("judged"), again.alias("recurred"), F.sum(F.col("gap") * F.col("n")).alias("_days"))
+    return result.select("failure_type", "judged", "recurred", (100 * F.col("recurred") / F.col("judged")).alias("recurrence_pct"), safe_ratio(F.col("_days"), F.col("recurred")).alias("mean_days"))
+
+
+def work_orders(failures: DataFrame, panels: DataFrame, as_of: dt.date) -> DataFrame:
+    """One order per panel with failures that are open at the end of ``as_of``, numbered by urgency.
+
+    The most severe come first, then those open longest, then the smallest
+    panel id; missing values come last. The order is cut into ranges, so
+    numbering does not pass through one task. Panels out of service have none.
+    """
+    day = F.lit(as_of)
+    is_open = (F.col("failure_date").isNull() | (F.col("failure_date") <= day)) & (F.col("repair_date").isNull() | (F.col("repair_date") > day))
+    orders = with_repair_estimate(failures.where(is_open)).groupBy("panel_id").agg(
+        F.count("*").alias("open_failures"),
+        F.max("severity_level").alias("severity"),
+        F.min("failure_date").alias("oldest_failure_date"),
+        F.array_sort(F.collect_set("failure_type")).alias("failure_types"),
+        F.sum("estimated_cost").alias("estimated_cost"),
+    )
+    known = panels.select("panel_id", "site_id", "serial_number", "decommissioned_date")
+    orders = orders.join(known, "panel_id", "left").where(F.col("decommissioned_date").isNull() | (F.col("decommissioned_date") > day))
+    ranked = orders.select(
+        "*",
+        F.coalesce(-F.col("severity"), F.lit(2**31 - 1)).alias("_urgency"),
+        F.col("oldest_failure_date").isNull().alias("_undated"),
+    )
+    ranked = core_rows(ordered_blocks(ranked, ["_urgency", "_undated", "oldest_failure_date", "panel_id"]), keep_position=True)
+    return ranked.select(
+        F.col("_pos").alias("priority"), "panel_id", "site_id", "serial_number", "open_failures", "severity", "oldest_failure_date", "failure_types", "estimated_cost"
+    )

@@ -12,6 +12,10 @@ from fleetqc.operators import cost, pareto, reliability
 from fleetqc.plans.common import failures
 from fleetqc.sources.tables import read_table, registry_panels
 
+RECORDS_BEGIN = dt.date(2021, 1, 1)
+RECORDS_END = dt.date(2024, 1, 1)
+RECURRENCE_DAYS = 90
+
 
 def pareto_failure_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure types ranked by number of failures, with cumulative counts and shares."""
@@ -155,3 +159,21 @@ def daily_fleet_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = registry_panels(read_table(spark, tables_dir, "panel_registry"))
     sites = read_table(spark, tables_dir, "sites")
     return reliability.daily_availability(failures(spark, tables_dir), registry, sites, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+
+
+def failure_rate_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per panel-year at each year of panel age, over the years with failure records."""
+    panels = registry_panels(read_table(spark, tables_dir, "panel_registry"))
+    return reliability.failure_rate_by_age(panels, failures(spark, tables_dir), RECORDS_BEGIN, RECORDS_END)
+
+
+def recurring_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the same fault returns on the same panel within 90 days, per failure type."""
+    last_judged = RECORDS_END - dt.timedelta(days=1 + RECURRENCE_DAYS)
+    return reliability.recurrences(failures(spark, tables_dir), RECURRENCE_DAYS, last_judged)
+
+
+def maintenance_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One prioritized work order per panel with unrepaired failures at the end of 2023."""
+    panels = registry_panels(read_table(spark, tables_dir, "panel_registry"))
+    return reliability.work_orders(failures(spark, tables_dir), panels, RECORDS_END - dt.timedelta(days=1))

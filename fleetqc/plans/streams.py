@@ -53,6 +53,13 @@ def stream_limit_alerts(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return monitor.read_alerts(spark, f"{run}/alerts").select("panel_id", "timestamp", "received_at", "value", "ucl", "lcl")
 
 
+def live_panel_status(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The latest state of every panel as telemetry streams in, and how long each has been silent."""
+    run = run_dir or new_run_dir(spark, "live_panel_status")
+    monitor.start_panel_status(spark, telemetry_files(tables_dir), f"{run}/status", f"{run}/checkpoint").awaitTermination()
+    return monitor.read_panel_status(spark, f"{run}/status")
+
+
 def stream_capability(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily efficiency capability per site over streaming telemetry, 14 days of lateness allowed."""
     run = run_dir or new_run_dir(spark, "stream_capability")

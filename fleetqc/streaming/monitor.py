@@ -2,6 +2,7 @@
 
 * :func:`start_limit_alerts`: readings beyond fixed baseline limits, appended
   to a table of alerts.
+* :func:`start_panel_status`: the latest state of every panel.
 * :func:`capability_sink`: daily efficiency capability per site, emitted once
   a day is settled.
 * :func:`run_rules_sink`: run-rule windows per panel against a fixed centre line
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetqc.functions.columns import nan_to_null, ntz
+from fleetqc.functions.frames import with_scalar_row
 from fleetqc.operators import capability as cap
 from fleetqc.operators import spc
 from fleetqc.operators.current import latest_per_key
@@ -71,6 +73,53 @@ def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return spark.read.parquet(alerts_dir).drop("batch_id").dropDuplicates(ALERT_KEYS)
 
 
+STATUS = ["site_id", "last_timestamp", "last_received_at", "power_output_kw", "efficiency_percent"]
+
+
+def start_panel_status(
+    spark: SparkSession, source_pattern: str, status_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the latest reading of every panel current; it stops after the files present.
+
+    Each micro-batch is reduced to one row per panel and merged with the newest
+    status before it into a new version, written under its batch id. A batch
+    replayed after a restart starts from the same version and replaces its own.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "panel_id",
+            "site_id",
+            F.col("timestamp").alias("last_timestamp"),
+            F.col("received_at").alias("last_received_at"),
+            nan_to_null("power_output_kw").alias("power_output_kw"),
+            nan_to_null("efficiency_percent").alias("efficiency_percent"),
+        )
+        before = _status_version(spark, status_dir, batch_id)
+        rows = rows if before is None else rows.unionByName(before)
+        newest = F.max_by(F.struct(*STATUS), F.struct("last_timestamp", "last_received_at")).alias("s")
+        rows.groupBy("panel_id").agg(newest).select("panel_id", "s.*").write.mode("overwrite").parquet(f"{status_dir}/batch_id={batch_id}")
+
+    stream = telemetry_stream(spark, source_pattern, files_per_batch)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(availableNow=True).start()
+
+
+def _status_version(spark: SparkSession, status_dir: str, before: int) -> DataFrame | None:
+    """The newest status that a batch before ``before`` wrote."""
+    versions = saved(spark, status_dir)
+    newest = versions and versions.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    return None if newest is None else versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def read_panel_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """The newest status, with the hours since each panel's last reading up to the last one of any panel."""
+    status = _status_version(spark, status_dir, LAST)
+    latest = status.agg(F.max("last_timestamp").alias("_latest"))
+    silent = F.timestamp_diff("MICROSECOND", F.col("last_timestamp"), F.col("_latest")) / 3.6e9
+    return with_scalar_row(status, latest).select("panel_id", *STATUS, silent.alias("silent_hours"))
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["panel_id", "timestamp"], "received_at")
 

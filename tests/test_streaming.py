@@ -76,6 +76,30 @@ def test_alerts_equal_batch(spark, table, power, arrivals):
     assert want and len(got) == len(want) and set(got) == want
 
 
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_panel_status_equals_latest_reading(spark, table, arrivals):
+    out = tempfile.mkdtemp(prefix="status-")
+    run_twice(table, arrivals, lambda files: monitor.start_panel_status(spark, files, f"{out}/status", f"{out}/ck", files_per_batch=1).awaitTermination())
+    got = monitor.read_panel_status(spark, f"{out}/status").select("panel_id", *monitor.STATUS)
+    rows = current_readings(table)
+    last = rows.groupBy("panel_id").agg(F.max("timestamp").alias("timestamp"))
+    expected = rows.join(last, ["panel_id", "timestamp"]).select("panel_id", "site_id", "timestamp", "received_at", "power_output_kw", "efficiency_percent")
+    assert got.count() == last.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_panel_status_takes_corrections_and_measures_silence(spark):
+    noon, out = dt.datetime(2023, 5, 1, 12), tempfile.mkdtemp(prefix="status-")
+    hour = dt.timedelta(hours=1)
+    rows = [("a", noon, noon, 1.0), ("a", noon, noon + hour, float("nan")), ("a", noon - hour, noon + 9 * hour, 3.0), ("b", noon + 1.5 * hour, noon, 4.0)]
+    columns = "panel_id string, timestamp timestamp_ntz, received_at timestamp_ntz, power_output_kw double"
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], columns).coalesce(1).write.parquet(f"{out}/in/panel_performance_{i}.parquet")
+    monitor.start_panel_status(spark, f"{out}/in/*.parquet/*.parquet", f"{out}/status", f"{out}/ck", files_per_batch=1).awaitTermination()
+    got = {r.panel_id: (r.last_timestamp, r.last_received_at, r.power_output_kw, r.silent_hours) for r in monitor.read_panel_status(spark, f"{out}/status").collect()}
+    assert got == {"a": (noon, noon + hour, None, 1.5), "b": (noon + 1.5 * hour, noon, 4.0, 0.0)}
+
+
 @pytest.mark.parametrize("arrivals", ARRIVALS)
 def test_capability_equals_batch(spark, table, arrivals):
     out = tempfile.mkdtemp(prefix="cap-")
