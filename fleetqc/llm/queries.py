@@ -55,8 +55,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; fold 0 of 5 is held out of training."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     held_out = fold(5) == 0
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    found = toxicity.score(docs, toxicity.train(docs, labelled))
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
 
 

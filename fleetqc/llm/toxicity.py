@@ -1,12 +1,13 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-The terms are words and word stems that labelled toxic texts use more often
-than others do; every other word counts towards one common term, so that the
-angle between two texts also tells how dense the telling words are. Examples
-lie in blocks, and the inverted index keeps each term's largest weight in each
-block. These give an upper bound of a block's cosines, so blocks that cannot
-hold a neighbour are skipped without changing the result. The neighbours vote
-by distance, and the votes are calibrated on the examples themselves.
+Every word of the examples is a term. Its weight in a text is the root of its
+count times its inverse document frequency in the whole corpus, times its
+correlation with the labels among the examples (phi), so that words which tell
+toxic texts apart decide what is near. The examples lie in blocks, and an
+inverted index keeps, for each term, the blocks that have it and its largest
+weight there. These give an upper bound of a block's cosines, so blocks that
+cannot hold a neighbour are skipped without changing the result. The
+neighbours vote by distance, and the votes are calibrated on the examples.
 """
 
 from __future__ import annotations
@@ -21,112 +22,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetqc.llm.tables import fixed, map_rows, texts_of
+from fleetqc.llm.tables import map_rows, texts_of
 
 WORDS = re.compile(r"[^\W\d_]+")
-STEM = 5
-#: The chi-squared value from which a term tells toxic texts from others.
-TELLING = 30.0
-#: The weight of all other words together.
-REST = 0.3
 
 
 def terms(text: str | None) -> Counter:
-    """Lower-cased words, and stems (marked by a final ``*``), with their counts."""
-    words = Counter(WORDS.findall((text or "").lower()))
-    stems: Counter = Counter()
-    for word, n in words.items():
-        if len(word) >= STEM:
-            stems[word[:STEM] + "*"] += n
-    return words + stems
+    """Lower-cased words of the whole text with their counts."""
+    return Counter(WORDS.findall((text or "").lower()))
+
+
+def ranges(ends: np.ndarray, items: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from ``ends[i]`` up to ``ends[i + 1]`` for each of the items, and the item's value at each."""
+    lengths = ends[items + 1] - ends[items]
+    shift = ends[items] - np.cumsum(lengths) + lengths
+    return np.repeat(shift, lengths) + np.arange(lengths.sum()), np.repeat(values, lengths)
 
 
 class Index:
-    """Labelled examples by term, in blocks, with each term's largest weight in each block."""
+    """Labelled examples in blocks, and for each term the blocks that have it.
 
-    def __init__(self, vocabulary: list[str], idf: np.ndarray, neighbours: int, block: int = 64):
-        self.place = {t: i for i, t in enumerate(vocabulary)}
-        self.idf, self.neighbours, self.block = idf, neighbours, block
-        self.votes: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-        self.plain: tuple[float, list[str]] | None = None
-
-    def counts(self, text: str | None) -> tuple[dict[int, int], int]:
-        """Occurrences of the index's terms, and of all other words."""
-        place, found, rest = self.place, {}, 0
-        for word, n in Counter(WORDS.findall((text or "").lower())).items():
-            own, stem = place.get(word), place.get(word[:STEM] + "*") if len(word) >= STEM else None
-            if own is None:
-                rest += n
-            else:
-                found[own] = n
-            if stem is not None:
-                found[stem] = found.get(stem, 0) + n
-        return found, rest
-
-    def vector(self, found: dict[int, int], rest: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and unit-length weights of a text's terms."""
-        place = np.array([*found, len(self.place)])
-        weight = np.sqrt([*found.values(), REST**2 * rest]) * self.idf[place]
-        return place, weight / max(np.linalg.norm(weight), 1e-12)
-
-    def fill(self, examples: list[tuple[str, int, dict[int, int], int]]) -> None:
-        """Index (id, label, term counts, other words) rows; examples with the same vector share an entry."""
-        entries: dict[bytes, list] = {}
-        for name, label, found, rest in sorted(examples, key=lambda e: e[0]):
-            row = np.zeros(len(self.idf), np.float32)
-            place, weight = self.vector(found, rest)
-            row[place] = weight
-            entry = entries.setdefault(row.round(6).tobytes(), [name, row, 0, 0])
-            entry[2] += 1
-            entry[3] += label
+    ``examples`` holds (id, share of toxic labels, term counts), one for each
+    distinct text; ``scale`` is what a term's count is weighted with.
+    """
+
+    def __init__(self, examples: list[tuple[str, float, dict[str, int]]], scale: dict[str, float], neighbours: int, block: int = 32):
+        self.place = {term: i for i, term in enumerate(scale)}
+        self.scale = np.array([*scale.values()])
+        self.neighbours, self.block = neighbours, block
+        vectors = [self.vector(e[2]) for e in examples]
         # Neighbours in a block share their strongest term, which keeps the bounds close.
-        rows = sorted(entries.values(), key=lambda e: (int(np.argmax(e[1][:-1])), -float(e[1][-1]), e[0]))
-        self.names = [e[0] for e in rows]
-        self.weight = np.array([e[1] for e in rows], np.float32).reshape(len(rows), len(self.idf)).T.copy()
-        self.size, self.toxic = np.array([e[2] for e in rows], float), np.array([e[3] for e in rows], float)
-        starts = np.arange(0, len(rows), self.block)
-        self.most = np.maximum.reduceat(self.weight, starts, axis=1) if len(rows) else self.weight
-        self.calibrate(examples)
-
-    def nearest(self, place: np.ndarray, weight: np.ndarray, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Entries of at least ``neighbours`` + ``skip`` examples with the greatest cosines, and these."""
-        weight = weight.astype(np.float32)
-        bound = weight @ self.most[place] + 1e-5
-        order = np.argsort(-bound, kind="stable")
-        wanted = self.neighbours + skip
-        at = cosine = np.zeros(0)
-        done, step = 0, 2
-        while done < len(order):
-            blocks = np.sort(order[done : done + step])
-            new = (blocks[:, None] * self.block + np.arange(self.block)).ravel()
-            new = new[new < len(self.names)]
-            at = np.concatenate((at, new)).astype(np.int64)
-            cosine = np.concatenate((cosine, weight @ self.weight[np.ix_(place, new)]))
-            best = np.lexsort((at, -cosine))[:wanted]
-            enough = int(np.searchsorted(np.cumsum(self.size[at[best]]), wanted)) + 1
-            at, cosine = at[best[:enough]], cosine[best[:enough]]
-            done += step
-            if self.size[at].sum() >= wanted:
-                step = int((bound[order[done:]] >= cosine[-1]).sum())
-                if not step:
-                    break
-        return at, cosine
-
-    def vote(self, at: np.ndarray, cosine: np.ndarray, own: int | None = None) -> float:
-        """Share of toxic votes, weighted by distance; ``own`` is the label of an example that must not vote for itself."""
-        size, toxic = self.size[at].copy(), self.toxic[at].copy()
-        if own is not None:
-            size[0] -= 1
-            toxic[0] -= own
+        strongest = [int(place[np.argmax(weight)]) if len(place) else -1 for place, weight in vectors]
+        order = sorted(range(len(examples)), key=lambda i: (strongest[i], examples[i][0]))
+        self.names, self.toxic = [examples[i][0] for i in order], np.array([examples[i][1] for i in order], float)
+        row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        term = np.concatenate([np.zeros(0, int), *(vectors[i][0] for i in order)])
+        by_term = np.lexsort((row, term))
+        self.rows, self.weights = row[by_term].astype(np.int32), np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term]
+        # An entry is what a term has in one block: a piece of its postings and their largest weight.
+        entry = term[by_term] * (len(order) // block + 1) + self.rows // block
+        first = np.flatnonzero(np.diff(entry, prepend=-1))
+        self.pieces = np.append(first, len(entry))
+        self.most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        self.blocks = self.rows[first] // block
+        self.heads = np.searchsorted(term[by_term][first], np.arange(len(scale) + 1))
+        self.votes: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+        self.calibrate([vectors[i] for i in order])
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and unit-length weights of the terms that the index knows."""
+        known = [(self.place[t], n) for t, n in counts.items() if t in self.place]
+        place = np.array([k[0] for k in known], int)
+        weight = np.sqrt([k[1] for k in known]) * self.scale[place]
+        return place, weight / max(np.linalg.norm(weight), 1e-300)
+
+    def nearest(self, place: np.ndarray, weight: np.ndarray, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``neighbours`` examples with the greatest cosines, and these; ``own`` is left out.
+
+        The blocks with the greatest bounds give a first cosine to beat, and of
+        the others only those whose bound reaches it are looked at.
+        """
+        entries, weight = ranges(self.heads, place, weight)
+        blocks = self.blocks[entries]
+        bound = np.bincount(blocks, weight * self.most[entries], -(-len(self.names) // self.block)) + 1e-9
+        wanted, found = min(self.neighbours, len(self.names) - (own >= 0)), np.zeros(len(self.names))
+        seen = np.zeros(len(bound), bool)
+        seen[np.argsort(-bound, kind="stable")[: 2 + self.neighbours // self.block]] = True
+        new = seen
+        while True:
+            use = new[blocks]
+            postings, shares = ranges(self.pieces, entries[use], weight[use])
+            found += np.bincount(self.rows[postings], shares * self.weights[postings], len(found))
+            at = np.flatnonzero(np.repeat(seen, self.block)[: len(found)])
+            at = at[at != own]
+            least = np.partition(found[at], -wanted)[-wanted] if 0 < wanted <= len(at) else -1.0
+            new = ~seen & (bound >= least)
+            if not new.any():
+                break
+            seen = seen | new
+        at = at[found[at] >= least]
+        at = at[np.lexsort((at, -found[at]))][:wanted]
+        return at, found[at]
+
+    def vote(self, at: np.ndarray, cosine: np.ndarray) -> float:
+        """Share of toxic votes, weighted by distance."""
         power = 1 / (1.02 - np.minimum(cosine, 1))
-        return float((power * toxic).sum() / max((power * size).sum(), 1e-12))
+        return float((power * self.toxic[at]).sum() / max(power.sum(), 1e-12))
 
-    def calibrate(self, examples: list[tuple[str, int, dict[int, int], int]]) -> None:
+    def calibrate(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Map votes to observed shares of toxic examples, by leaving each one out and making the map monotone."""
-        pairs = []
-        for _, label, found, rest in examples:
-            at, cosine = self.nearest(*self.vector(found, rest), skip=1)
-            pairs.append((self.vote(at, cosine, label), label))
+        pairs = [(self.vote(*self.nearest(*row, own=i)), self.toxic[i]) for i, row in enumerate(rows)]
         pools: list[list[float]] = []  # votes, toxic, examples
         for vote, label in sorted(pairs):
             pools.append([vote, label, 1])
@@ -138,83 +123,94 @@ class Index:
 
     def score(self, text: str | None) -> tuple[float, list[str]]:
         """Probability that the text is toxic, and the ids of the nearest examples."""
-        found, rest = self.counts(text)
-        if not self.names:
-            return 0.0, []
-        if not found and rest and self.plain:
-            return self.plain  # all texts without a telling word have the same vector
-        at, cosine = self.nearest(*self.vector(found, rest))
-        result = float(np.interp(self.vote(at, cosine), *self.votes)), [self.names[i] for i in at]
-        if not found and rest:
-            self.plain = result
-        return result
+        place, weight = self.vector(terms(text))
+        if not weight.any():
+            return (float(self.toxic.mean()) if self.names else 0.0), []
+        at, cosine = self.nearest(place, weight)
+        return float(np.interp(self.vote(at, cosine), *self.votes)), [self.names[i] for i in at]
+
+
+def label_scale(examples: list[tuple[str, float, dict[str, int]]], frequency: dict[str, int], documents: int) -> dict[str, float]:
+    """Each term's inverse document frequency times its correlation with the labels."""
+    uses, toxic = Counter(t for e in examples for t in e[2]), Counter()
+    for _, share, counts in examples:
+        if share:
+            toxic.update({t: share for t in counts})
+    n, bad = len(examples), sum(e[1] for e in examples)
+    scale = {}
+    for term, used in uses.items():
+        spread = used * (n - used) * bad * (n - bad)
+        phi = abs(toxic[term] * n - used * bad) / spread**0.5 if spread else 0.0
+        scale[term] = (phi + 1e-6) * float(np.log((2 + documents) / (1 + frequency.get(term, 0))))
+    return scale
 
 
 def train(
     corpus: DataFrame,
-    labelled: DataFrame,
-    examples: int = 8000,
-    vocabulary: int = 100,
+    labels: DataFrame,
+    examples: int = 3000,
     neighbours: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> Index:
-    """Build the index from labelled texts; document frequencies come from all of ``corpus``.
-
-    At most ``examples`` labelled rows, the first by the hash of their id,
-    become examples, and at most ``vocabulary`` terms are told apart, so the
-    index has a fixed size. Repeated texts count once. Labels other than 0 and
-    1 are left out.
+    """Build the index from the texts of labelled documents; ``labels`` has their ids and labels.
+
+    At most ``examples`` labels, the first by the hash of their id, are chosen
+    before any text is read, so the index does not grow with the corpus. All
+    words of their texts are terms, and document frequencies come from all of
+    ``corpus``. Labels other than 0 and 1, null ids and null texts are left
+    out. Documents with the same text are one example; if their labels differ,
+    it votes by their mean.
     """
     label = F.col(label_col).cast("int")
-    rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"), label.alias("label"))
-    rows = rows.where("label in (0, 1) and text is not null")
-    chosen = rows.select("id", "label").orderBy(F.xxhash64("id"), "id", "label").limit(examples)
-    sample = fixed(rows.join(F.broadcast(chosen), ["id", "label"], "left_semi").dropDuplicates(["text"]))
-
-    def seen(batch: pa.RecordBatch) -> Iterator[list]:
-        found = [(t, label) for text, label in zip(batch.column(0), batch.column(1).to_pylist()) for t in terms(text.as_py())]
-        yield [[f[0] for f in found], [f[1] for f in found]]
-
-    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    in_toxic, in_all = F.sum("label"), F.count("*")
-    uses = map_rows(sample.select("text", "label"), seen, T._parse_datatype_string("term string, label int"))
-    more = in_toxic * total - in_all * toxic  # above what chance would give, times the number of examples
-    chi = more * more * float(total) / (in_all * (total - in_all + 1e-9) * float(max(toxic, 1) * max(total - toxic, 1)))
-    telling = uses.groupBy("term").agg(chi.alias("chi"), more.alias("more")).where((F.col("more") > 0) & (F.col("chi") >= TELLING))
-    words = [r.term for r in telling.orderBy(F.desc("chi"), "term").limit(vocabulary).collect()]
-
-    reader = Index(words, np.ones(len(words) + 1), neighbours)
-
-    def used(batch: pa.RecordBatch) -> Iterator[list]:
-        n = Counter(i for text in batch.column(0) for i in reader.counts(text.as_py())[0])
-        yield [[*n, len(words)], [*n.values(), batch.num_rows]]
-
-    texts = corpus.select(F.col(text_col).cast("string").alias("text"))
-    found = map_rows(texts, used, T._parse_datatype_string("term int, n long")).groupBy("term").agg(F.sum("n").alias("n")).collect()
-    frequency = np.zeros(len(words) + 1)
-    for r in found:
-        frequency[r.term] = r.n
-    idf = np.log((1 + frequency[-1]) / (1 + frequency)) + 1
+    chosen = labels.select(F.col(id_col).cast("string").alias("id"), label.alias("label")).where("label in (0, 1) and id is not null")
+    chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(examples)
+    texts = corpus.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(chosen), "id").select("id", "label", F.sha2("text", 256).alias("same"), "text")
 
     def counted(batch: pa.RecordBatch) -> Iterator[list]:
-        counts = [reader.counts(t.as_py()) for t in batch.column(2)]
-        yield [batch.column(0), batch.column(1), [list(f) for f, _ in counts], [list(f.values()) for f, _ in counts], [r for _, r in counts]]
+        for i, text in enumerate(batch.column(3)):
+            counts = terms(text.as_py())
+            yield [*(batch.column(c).slice(i, 1) for c in range(3)), [[*counts]], [[*counts.values()]]]
+
+    distinct: dict[str, list] = {}
+    schema = T._parse_datatype_string("id string, label int, same string, terms array<string>, n array<int>")
+    for r in sorted(map_rows(sample, counted, schema).collect(), key=lambda r: (r.id, r.label)):
+        example = distinct.setdefault(r.same, [r.id, [], dict(zip(r.terms, r.n))])
+        example[1].append(r.label)
+    found = [(name, sum(labels) / len(labels), counts) for name, labels, counts in distinct.values()]
+    frequency, documents = document_frequency(texts, sorted({t for e in found for t in e[2]}))
+    return Index(found, label_scale(found, frequency, documents), neighbours)
+
+
+def document_frequency(texts: DataFrame, vocabulary: list[str]) -> tuple[dict[str, int], int]:
+    """In how many of all ``texts`` each term occurs, and how many texts there are."""
+    shared = texts.sparkSession.sparkContext.broadcast({term: i for i, term in enumerate(vocabulary)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, size = shared.value, 0
+        uses = np.zeros(len(places) + 1, np.int64)
+        for batch in batches:
+            size += batch.num_rows
+            for text in batch.column(0):
+                uses[[places[t] for t in terms(text.as_py()) if t in places]] += 1
+        uses[-1] = size
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["term", "n"])
 
-    schema = T._parse_datatype_string("id string, label int, terms array<int>, n array<int>, rest int")
-    vectors = map_rows(sample.select("id", "label", "text"), counted, schema).collect()
-    index = Index(words, idf, neighbours)
-    index.fill([(r.id or "", r.label, dict(zip(r.terms, r.n)), r.rest) for r in vectors])
-    return index
+    found = texts.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(vocabulary) + 1, np.int64)
+    total[found["term"].to_numpy()] = found["n"].to_numpy()
+    return dict(zip(vocabulary, total.tolist())), int(total[-1])
 
 
 def score(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5) and ``evidence`` of every row, from its whole text.
 
-    ``evidence`` holds the ids of the nearest examples. A null or empty text is
-    scored like any other, by the examples nearest to an empty vector. Without
-    examples every score is 0.
+    ``evidence`` holds the ids of the nearest examples. A text without any of
+    their words, so also a null or empty one, gets the examples' share of toxic
+    labels and no evidence. Without examples every score is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     source = texts_of(docs, id_col, text_col)

@@ -1,5 +1,7 @@
 """Nearest-example toxicity: exact search, held-out accuracy and odd rows."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ def trained(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs = read(spark, folder, "documents").join(read(spark, folder, "labels"), "doc_id")
     held = F.col("doc_id") % 5 == 0
-    return docs.where(held), toxicity.train(docs, docs.where(~held))
+    return docs.where(held), toxicity.train(docs, docs.where(~held).select("doc_id", "toxic"))
 
 
 def test_held_out_accuracy(trained):
@@ -27,16 +29,38 @@ def test_held_out_accuracy(trained):
     assert brier < 0.04
 
 
-def test_search_by_blocks_is_exact(trained):
-    _, index = trained
-    rng = np.random.default_rng(1)
-    for _ in range(200):
-        found = {int(i): int(n) for i, n in zip(rng.choice(len(index.place), 4, False), rng.integers(1, 5, 4))}
-        place, weight = index.vector(found, int(rng.integers(0, 500)))
-        at, cosine = index.nearest(place, weight)
-        every = weight.astype(np.float32) @ index.weight[place]
-        assert index.size[at].sum() >= index.neighbours
-        assert np.allclose(np.sort(every)[::-1][: len(at)], cosine, atol=1e-5)
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_search_by_blocks_equals_brute_force_over_all_words(block):
+    rng = random.Random(block)
+    words = [f"w{i}" for i in range(400)]
+
+    def text():
+        return {w: rng.randrange(1, 5) for w in rng.choices(words, [1 / (i + 1) for i in range(400)], k=rng.randrange(1, 60))}
+
+    examples = [(str(i), float(rng.random() < 0.3), text()) for i in range(150)] + [("empty", 0.0, {})]
+    scale = toxicity.label_scale(examples, {w: rng.randrange(900) for w in words}, 1000)
+    assert set(scale) == {w for e in examples for w in e[2]}
+    index = toxicity.Index(examples, scale, 5, block)
+
+    def cosine(a, b):
+        a, b = ({w: n**0.5 * scale[w] for w, n in x.items() if w in scale} for x in (a, b))
+        size = (sum(x * x for x in a.values()) * sum(x * x for x in b.values())) ** 0.5
+        return sum(x * b.get(w, 0) for w, x in a.items()) / size if size else 0.0
+
+    for _ in range(100):
+        query = text()
+        expected = sorted((cosine(query, e[2]) for e in examples), reverse=True)[:5]
+        at, found = index.nearest(*index.vector(query))
+        assert np.allclose(found, expected)
+        by_name = {e[0]: e[2] for e in examples}
+        assert np.allclose([cosine(query, by_name[index.names[i]]) for i in at], found)
+
+
+def test_one_text_with_both_labels_votes_by_their_mean(spark):
+    rows = [(1, "same words", 0), (2, "same words", 1), (3, "other text", 0)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.train(labelled, labelled)
+    assert dict(zip(index.names, index.toxic)) == {"1": 0.5, "3": 0.0}
 
 
 def test_odd_rows_have_defined_results(spark):
