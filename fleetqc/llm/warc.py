@@ -7,8 +7,8 @@ history of every address.
 
 Every record names the archive it belongs to in its first field. The archive's
 identifier is new for each run, so the line that starts a record cannot occur
-in a payload. Spark's text source therefore cuts the files into records in
-parallel, whatever store they lie in and however large they are.
+in a payload, and Spark's text source cuts the files into records there, whatever
+store they lie in. Every partition becomes one compressed file.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def write(
         http,
         F.when(revisit, F.lit("")).otherwise(F.col("payload")),
     )
-    known.select(record.alias("value")).write.option("lineSep", END).text(folder)
+    known.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
