@@ -14,6 +14,7 @@ partition, so a very frequent n-gram is one entry for each block.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetqc.llm.tables import texts_of
+from fleetqc.llm.tables import map_rows, texts_of
 
 BACKOFF = 0.4
 #: Bytes of text that a block is meant to hold.
@@ -46,6 +47,12 @@ class WordHashes(dict):
 _hashes = WordHashes()  # of this Python worker
 
 
+def squeezed(batch: pa.RecordBatch) -> Iterator[list]:
+    """The batch with its texts compressed, as most of what is dealt into blocks is text."""
+    texts = ((text.as_py() or "").encode("utf-8", "surrogatepass") for text in batch.column(1))
+    yield [batch.column(0), [zlib.compress(text, 1) for text in texts], batch.column(2)]
+
+
 def grams_of(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Words of each text, the keys of the n-grams that end at each word by length, and each word's place in its text.
 
@@ -54,7 +61,7 @@ def grams_of(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.nd
     """
     each = []
     for text in texts:
-        words = (text.as_py() or "").lower().split()
+        words = zlib.decompress(text.as_buffer()).decode("utf-8", "surrogatepass").lower().split()
         each.append(np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)))
     sizes = np.array([len(w) for w in each], np.int64)
     words = np.concatenate([*each, np.zeros(0, np.uint64)])
@@ -135,7 +142,9 @@ def score(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str
     source = texts_of(docs, id_col, text_col)
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    dealt = source.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    dealt = source.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    schema = T.StructType([source.schema["doc_id"], *T._parse_datatype_string("text binary, block int")])
+    dealt = map_rows(dealt, squeezed, schema).repartition(blocks, "block")
 
     def counted(table: pa.Table) -> pa.Table:
         sizes, grams, place = grams_of(table["text"], order)
