@@ -95,6 +95,8 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
+    if len(column.value_lengths().unique()) > 1:
+        raise ValueError("vectors of unequal length")
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 

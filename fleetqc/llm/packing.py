@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -56,6 +57,25 @@ def cut(n: int, capacity: int) -> list[int]:
     return [capacity] * (n // capacity) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; special strings in it are single tokens.
+
+    The encoder's own pattern fails on runs of more than a million blanks. Such
+    a text is cut into pre-tokens here.
+    """
+    try:
+        return encoder.encode(text, allowed_special="all")
+    except ValueError:
+        special = "|".join(map(regex.escape, sorted(encoder.special_tokens_set, key=len, reverse=True))) or "(?!)"
+        found: list[int] = []
+        for part in regex.split(f"({special})", text):
+            if part in encoder.special_tokens_set:
+                found.append(encoder.encode_single_token(part))
+            else:
+                found += [i for piece in regex.findall(PRE_TOKENS, part) for i in encoder._encode_single_piece(piece)]
+        return found
+
+
 _encoders: dict[int, tiktoken.Encoding] = {}  # of this Python worker, by broadcast
 
 
@@ -69,12 +89,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
             _encoders[key] = tiktoken.Encoding("packing", **model.value)
-        encode, block = _encoders[key].encode, TaskContext.get().partitionId()
+        encoder, block = _encoders[key], TaskContext.get().partitionId()
         slots: dict[int, int] = {}
         for batch in batches:
             rows, owner, tokens = [], [], [np.zeros(0, "<u4")]
             for i, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(encoder, text.as_py() or ""), end_id], "<u4")
                 tokens.append(ids)
                 start = 0
                 for length in cut(len(ids), capacity):

@@ -26,11 +26,11 @@ TITLES = {
 }
 NAME = r"\p{Lu}[\p{L}'’-]+"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@(?=[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z0-9.-]*[A-Za-z0-9-]",
     "ip": rf"(?<![\w.])(?:{BYTE}\.){{3}}{BYTE}(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? {NAME}(?: {NAME})?",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\d+.-] ?)\b\d{3} \d{3} \d{4}(?! ?\d|\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? {NAME}(?: {NAME}){{0,5}}",
 }
 ANY = "|".join(PATTERNS.values())
 #: Syllables of invented surnames, and endings of invented given names, by script and gender.
@@ -54,11 +54,13 @@ def entities_in(match: Column) -> Column:
     """The entities of a match in order, each with kind and canonical form; a full name has two."""
     kind = reduce(lambda rest, k: F.when(match.rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), ["phone", "card", "ip", "email"], F.lit("name"))
     gender = F.when(match.rlike(f"^(?:{'|'.join(TITLES['male'])})\\b"), "male").otherwise("female")
-    names = F.slice(F.split(match, " "), 2, 2)
+    names = F.slice(F.split(match, " "), 2, 6)
+    # Latin surnames are the same for all; Cyrillic ones have a form for each gender.
+    surname = F.concat(F.lit("surname "), F.when(F.element_at(names, -1).rlike(r"\p{IsCyrillic}"), gender).otherwise("male"))
 
     def name(part: Column, i: Column) -> Column:
         last = i == F.size(names) - 1
-        return F.struct(F.when(last, F.concat(F.lit("surname "), gender)).otherwise(gender).alias("kind"), F.lower(part).alias("entity"))
+        return F.struct(F.when(last, surname).otherwise(gender).alias("kind"), F.lower(part).alias("entity"))
 
     canonical = F.when(kind == "email", F.lower(match)).when(kind == "ip", match).otherwise(_digits(match))
     return F.when(kind == "name", F.transform(names, name)).otherwise(F.array(F.struct(kind.alias("kind"), canonical.alias("entity"))))

@@ -1,6 +1,7 @@
 """Multi-probe hashing against brute force."""
 
 import numpy as np
+import pytest
 
 from fleetqc.llm import neighbours
 from fleetqc.llm.tables import read
@@ -60,6 +61,12 @@ def test_repeated_rows_do_not_displace_neighbours(spark):
     assert [r.vec_id for r in got] == list(range(1, 11))
 
 
+def test_vectors_of_unequal_length_raise_an_error(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0, 3.0, 4.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="unequal length"):
+        neighbours.nearest(vectors, vectors, k=1).collect()
+
+
 def test_the_slot_width_ignores_copies():
     x = np.random.default_rng(5).normal(size=(100, 8))
     assert np.isclose(neighbours.sample_width(np.repeat(x, 20, axis=0), 10, 2.2), neighbours.sample_width(x, 10, 2.2))

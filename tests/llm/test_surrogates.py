@@ -40,6 +40,21 @@ def test_format_identity_and_distinctness(spark):
     assert replaced(spark, TEXTS[:1], "other")[0].text != got[0].text
 
 
+def test_one_surname_and_names_of_many_parts(spark):
+    got = replaced(spark, ["Mr Baker and Mrs Baker", "Mr John Ronald Smith", "Call 555 123 4567", "1 555 123 4567 8"])
+    one, two = re.fullmatch(r"Mr (\w+) and Mrs (\w+)", got[0].text).groups()
+    assert one == two != "Baker"
+    assert re.fullmatch(r"Mr \w+us \w+us \w+", got[1].text) and not re.search("John|Ronald|Smith", got[1].text)
+    assert re.fullmatch(r"Call \d{3} \d{3} \d{4}", got[2].text) and "555 123 4567" not in got[2].text
+    assert got[3].n_replaced == 0
+
+
+def test_very_long_addresses_do_not_exhaust_the_stack(spark):
+    got = replaced(spark, ["x@" + ".".join("a" * 40_000), "x@" + "a" * 100_000, "see x@a.example... and y@b."])
+    assert re.fullmatch(r"[a-p.]+\d\d@example\.com", got[0].text) and got[1].n_replaced == 0
+    assert re.fullmatch(r"see [a-p.]+\d\d@example\.com\.\.\. and y@b\.", got[2].text)
+
+
 def test_many_names_stay_distinct(spark):
     names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(900)]
     rows = spark.createDataFrame([("surname male", n) for n in names] * 2, "kind string, entity string")

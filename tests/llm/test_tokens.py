@@ -79,3 +79,10 @@ def test_packing_of_nothing_and_of_repeated_rows(spark):
     assert sum(r.length for r in pack(twice, PATH).collect()) == 3 + 3 + 1
     with pytest.raises(ValueError):
         pack(twice, PATH, 1000)
+
+
+def test_very_long_blanks_are_packed(spark):
+    text = "a" + " " * 3_000_000 + "b<|endoftext|>c"
+    pieces = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), PATH).orderBy("start").collect()
+    counted = count_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), PATH).first()
+    assert sum(p.length for p in pieces) == counted.n_tokens + 1
