@@ -19,8 +19,7 @@ from fleetqc.session import new_run_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that their nearest labelled examples call toxic."""
     labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.without_toxic(docs, toxicity.train(docs, labelled))
+    return toxicity.without_toxic(docs, toxicity.train(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
