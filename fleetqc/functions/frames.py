@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Slices into which :func:`join_spread` deals the rows of a group.
-SLICES = 32
-
+from fleetqc.session import block_count
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of the keys.
@@ -41,12 +39,20 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def join_spread(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """:func:`join_keys` of many rows with one row per group, for groups of very unequal size.
 
-    The rows of a group are dealt into slices by the hash of ``spread_by``, and
-    every slice gets a copy of the group's row, so no group is bound to one task.
+    A group with more than an equal share of the rows is dealt into slices of at
+    most that share, by the hash of ``spread_by``, and every slice gets a copy of
+    the group's row. Fewer groups than there are shuffle partitions can be that
+    large, so the list of them is broadcast.
     """
-    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES)).cast("int"))
-    copies = groups.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    return join_keys(dealt, copies, [*keys, "_slice"], how).drop("_slice")
+    parts = block_count(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    shares = with_scalar_row(sizes, sizes.agg(F.sum("_size").alias("_total")))
+    large = shares.select(*keys, F.ceil(F.col("_size") * parts / F.col("_total")).cast("int").alias("_slices"))
+    large = F.broadcast(large.where("_slices > 1"))
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = join_keys(rows, large, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+    copies = join_keys(groups, large, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_keys(dealt.drop("_slices"), copies.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
 def with_scalar_row(df: DataFrame, row: DataFrame) -> DataFrame:

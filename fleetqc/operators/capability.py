@@ -98,10 +98,11 @@ def histogram(
     """``bins`` equal-width bins over each group's [min, max]; the last bin also holds max.
 
     A constant group is widened by 0.5 on each side.  Empty bins are kept with
-    count 0.  The per-group extent is a small aggregate joined back to the
-    values, and the bin grid is generated per group, not per row.
+    count 0.  Equal values are counted first, so a value that very many rows
+    share is one row from then on.  The per-group extent is a small aggregate
+    joined back to the values, and the bin grid is generated per group.
     """
-    values = df.where(F.col(value).isNotNull()).select(*by, value)
+    values = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     extent = values.groupBy(*by).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"))
     same = F.col("_lo0") == F.col("_hi0")
     extent = extent.select(
@@ -112,9 +113,10 @@ def histogram(
     attached = join_spread(values, extent, by, value, "left") if by else with_scalar_row(values, extent)
     binned = attached.select(
         *by,
+        "_n",
         F.least(F.lit(bins), (F.floor((F.col(value) - F.col("_lo")) / F.col("_w")) + 1).cast("int")).alias("bin"),
     )
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("_n").alias("count"))
     grid = extent.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     full = join_keys(grid, counts, [*by, "bin"], "left")
     return full.select(

@@ -23,6 +23,17 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_readings(read_table(spark, tables_dir, "panel_performance"))
 
 
+def readings_on(spark: SparkSession, tables_dir: str, days: DataFrame) -> DataFrame:
+    """Current readings of the panels and days in ``days`` (``panel_id``, ``day``).
+
+    Both belong to a reading's key, so other rows are left out before the
+    shuffle that finds the current ones.
+    """
+    raw = read_table(spark, tables_dir, "panel_performance").withColumn("day", F.to_date("timestamp"))
+    wanted = days.select("panel_id", "day").distinct()
+    return current_readings(raw.join(wanted, ["panel_id", "day"], "left_semi").drop("day"))
+
+
 def failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current failure records: one row per event_id, latest saved version winning."""
     return current_failures(read_table(spark, tables_dir, "failure_events"))

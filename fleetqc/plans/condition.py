@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.operators import condition, enrich, link
 from fleetqc.operators.current import current_readings
-from fleetqc.plans.common import failures, readings
+from fleetqc.plans.common import failures, readings, readings_on
 from fleetqc.session import block_count
 from fleetqc.sources.tables import distinct_weather, read_table, registry_panels
 
@@ -36,10 +36,7 @@ def underperforming_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daylight efficiency before failures and after their repairs, per failure type."""
     repaired = condition.repaired_failures(failures(spark, tables_dir))
-    # Readings of other days are left out before anything is shuffled by reading.
-    wanted = condition.compared_days(repaired).select("panel_id", "day").distinct()
-    raw = read_table(spark, tables_dir, "panel_performance").withColumn("day", F.to_date("timestamp"))
-    near = current_readings(raw.join(wanted, ["panel_id", "day"], "left_semi").drop("day"))
+    near = readings_on(spark, tables_dir, condition.compared_days(repaired))
     return condition.repair_effects(near, repaired)
 
 

@@ -8,6 +8,7 @@ as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetqc.operators.current import current_failures as latest_failures
 from fleetqc.operators.current import current_readings as latest_readings
@@ -16,6 +17,7 @@ from fleetqc.sources import crew_reports
 from fleetqc.sources.files import load_tables, read_csv, read_json, write_csv, write_json
 from fleetqc.sources.schemas import FAILURE_EVENTS, REQUIRED_COLUMNS
 from fleetqc.sources.tables import read_table
+from fleetqc.streaming.finalizing import saved
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -52,14 +54,24 @@ def coerce_failure_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crew_reports.coerce_reports(read_table(spark, tables_dir, "failure_reports_raw"))
 
 
-def failure_reports_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine invalid uploads and upsert the valid ones into the failure history by event id."""
+def failure_reports_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Quarantine invalid uploads and upsert the valid ones into the failure history by event id.
+
+    Every run writes a new version of the failure table below ``run_dir``, and
+    the next run with that folder starts from it. The first one starts from the
+    stored failure records.
+    """
+    run = run_dir or new_run_dir(spark, "failure_reports_ingest")
+    earlier = saved(spark, f"{run}/failures")
+    version = earlier.agg(F.max("version")).first()[0] if earlier else None
+    if version is None:
+        history, version = latest_failures(read_table(spark, tables_dir, "failure_events")), 0
+    else:
+        history = earlier.where(F.col("version") == version).drop("version")
     raw = read_table(spark, tables_dir, "failure_reports_raw")
     coerced = crew_reports.coerce_reports(raw)
-    history = latest_failures(read_table(spark, tables_dir, "failure_events"))
-    run = new_run_dir(spark, "failure_reports_ingest")
-    crew_reports.quarantine(raw, coerced).write.mode("overwrite").parquet(f"{run}/quarantine")
-    return write_table(crew_reports.merge_reports(history, coerced), f"{run}/failures")
+    crew_reports.quarantine(raw, coerced).write.mode("overwrite").parquet(f"{run}/quarantine/version={version + 1}")
+    return write_table(crew_reports.merge_reports(history, coerced), f"{run}/failures/version={version + 1}")
 
 
 def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import normalize_failure_type
 from fleetqc.operators import link, spc
-from fleetqc.plans.common import PANEL_KEYS, PANEL_ORDER, failures, readings
+from fleetqc.plans.common import PANEL_KEYS, PANEL_ORDER, failures, readings, readings_on
 from fleetqc.sources.tables import distinct_weather, read_table
 
 SCORECARD_YEAR = 2023
@@ -28,7 +28,8 @@ def readings_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_before_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each failed panel's telemetry summarised over the seven days before the failure."""
-    return link.readings_before_failure(readings(spark, tables_dir), failures(spark, tables_dir))
+    records = failures(spark, tables_dir)
+    return link.readings_before_failure(readings_on(spark, tables_dir, link.lookback_days(records)), records)
 
 
 def failures_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
