@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetqc.llm.packing import cut, pack
+from fleetqc.llm.packing import OPEN_SEQUENCES, Piece, Sequences, pack
 from fleetqc.llm.token_counts import PieceCounts, count_tokens, read_tokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -39,13 +39,8 @@ def test_the_cache_may_be_emptied_at_any_time():
     assert [small[w] for w in words] == [large[w] for w in words]
 
 
-def test_cut_uses_full_sequences_and_powers_of_two():
-    assert cut(1024, 1024) == [1024]
-    assert cut(2 * 1024 + 700, 1024) == [1024, 1024, 512, 128, 32, 16, 8, 4]
-
-
-@pytest.mark.parametrize("capacity", [64, 1024])
-def test_packing_is_an_exact_round_trip_without_padding(spark, texts, capacity):
+@pytest.mark.parametrize("capacity", [64, 1000, 1024])
+def test_packing_is_an_exact_round_trip_almost_without_padding(spark, texts, capacity):
     library = Tokenizer.from_file(PATH)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     rows = pack(docs, PATH, capacity).collect()
@@ -68,17 +63,31 @@ def test_packing_is_an_exact_round_trip_without_padding(spark, texts, capacity):
         for r in sorted(parts, key=lambda r: r.offset):
             assert r.offset == end
             end += r.length
-        assert end <= capacity and end & (end - 1) == 0
+        assert end <= capacity
     total = sum(r.length for r in rows)
     assert len(sequences) <= total // capacity + 60
 
 
+def test_documents_that_fit_a_sequence_stay_whole():
+    lengths = [700, 300, 1023, 500, 500, 90, 1025, 1, 400, 3000, 340, 340, 340, 1024]
+    sequences = Sequences(1024)
+    for i, n in enumerate(lengths):
+        sequences.add(Piece(i, 0, np.arange(n), n))
+    whole = {p.doc_id for p, _, _ in sequences.placed if len(p.ids) == p.doc_tokens}
+    assert whole >= {0, 1, 2, 3, 4, 7, 10, 11, 12, 13}
+    sequences.finish()
+    assert len(sequences.room) <= OPEN_SEQUENCES
+    for i, n in enumerate(lengths):
+        parts = sorted((p for p, _, _ in sequences.placed if p.doc_id == i), key=lambda p: p.start)
+        assert np.concatenate([p.ids for p in parts]).tolist() == list(range(n))
+
+
 def test_packing_of_nothing_and_of_repeated_rows(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
     twice = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None)], "doc_id long, text string")
     assert sum(r.length for r in pack(twice, PATH).collect()) == 3 + 3 + 1
     with pytest.raises(ValueError):
-        pack(twice, PATH, 1000)
+        pack(twice, PATH, 0)
 
 
 def test_very_long_blanks_are_packed(spark):
