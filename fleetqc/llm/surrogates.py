@@ -1,7 +1,8 @@
 """Replacement of personal data by keyed surrogates of the same type and format.
 
 E-mail addresses, IP addresses, payment cards, phone numbers and titled names
-are found by one pattern. Every distinct entity gets a surrogate that depends
+are found by one pattern, and so are later mentions of a titled name without
+its title in the same document. Every distinct entity gets a surrogate that depends
 only on the key and the entity, so it stays the same in all documents. A
 surrogate that another entity has already, or that is itself a real entity, is
 drawn again, so distinct entities stay distinct. Digits are laid into the
@@ -19,20 +20,26 @@ from fleetqc.llm.matches import pieces
 from fleetqc.llm.tables import fixed, texts_of
 
 BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-#: Titles that tell the gender of the name that follows.
+#: Titles by the gender of the name that follows; with ``either``, the name's ending tells it.
 TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Sra", "Госпожа"],
+    "either": ["Dr", "Doctor", "Prof", "Professor", "Доктор", "Профессор"],
 }
-NAME = r"\p{Lu}[\p{L}'’-]+"
+#: One part of a name, such as Smith, O'Brien or Weiss-Lang, without the 's of a possessive.
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:['’-]\p{L}{2,}+){0,3}+"
+#: One or more titles and the initials after them, which stay as they are.
+TITLE = rf"(?:(?:{'|'.join(sum(TITLES.values(), []))})\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?=[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z0-9.-]*[A-Za-z0-9-]",
     "ip": rf"(?<![\w.])(?:{BYTE}\.){{3}}{BYTE}(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\d+.-] ?)\b\d{3} \d{3} \d{4}(?! ?\d|\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? {NAME}(?: {NAME}){{0,5}}",
+    "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME}){{0,5}}",
 }
 ANY = "|".join(PATTERNS.values())
+#: A capitalized word, which may be a name that the document has with a title elsewhere.
+MENTION = rf"(?<!\p{{L}}){NAME}"
 #: Syllables of invented surnames, and endings of invented given names, by script and gender.
 SYLLABLES = {
     "latin": ["bar", "cor", "dal", "fen", "gar", "hol", "kel", "lin", "mar", "nor", "pel", "ros", "sel", "tor", "val", "wen"],
@@ -53,8 +60,9 @@ def _digits(value: Column) -> Column:
 def entities_in(match: Column) -> Column:
     """The entities of a match in order, each with kind and canonical form; a full name has two."""
     kind = reduce(lambda rest, k: F.when(match.rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), ["phone", "card", "ip", "email"], F.lit("name"))
-    gender = F.when(match.rlike(f"^(?:{'|'.join(TITLES['male'])})\\b"), "male").otherwise("female")
-    names = F.slice(F.split(match, " "), 2, 6)
+    names = F.split(F.regexp_replace(match, f"^{TITLE}", ""), " ")
+    by_ending = F.when(F.element_at(names, 1).rlike("[aая]$"), "female").otherwise("male")
+    gender = reduce(lambda rest, g: F.when(match.rlike(f"^(?:{'|'.join(TITLES[g])})\\b"), g).otherwise(rest), ["male", "female"], by_ending)
     # Latin surnames are the same for all; Cyrillic ones have a form for each gender.
     surname = F.concat(F.lit("surname "), F.when(F.element_at(names, -1).rlike(r"\p{IsCyrillic}"), gender).otherwise("male"))
 
@@ -110,6 +118,11 @@ def dictionary(entities: DataFrame, key: str) -> DataFrame:
         found = drawn(found.select("kind", "entity", attempt.alias("attempt")))
 
 
+def in_case_of(name: Column, surrogate: Column) -> Column:
+    """The surrogate in capitals if the name is, else with a capital first letter."""
+    return F.when(name == F.upper(name), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+
 def laid_out(match: Column, surrogates: Column) -> Column:
     """The surrogates in the format of the match."""
     first = F.get(surrogates, F.lit(0))
@@ -120,9 +133,8 @@ def laid_out(match: Column, surrogates: Column) -> Column:
         return F.struct((state["n"] + is_digit.cast("int")).alias("n"), F.concat(state["out"], new).alias("out"))
 
     numbers = F.aggregate(F.split(match, ""), F.struct(F.lit(1).alias("n"), F.lit("").alias("out")), digit, lambda s: s["out"])
-    parts = F.split(match, " ")
-    cased = F.transform(surrogates, lambda s, i: F.when(F.get(parts, i + 1) == F.upper(F.get(parts, i + 1)), F.upper(s)).otherwise(F.initcap(s)))
-    name = F.concat_ws(" ", F.get(parts, F.lit(0)), F.array_join(cased, " "))
+    title = F.regexp_extract(match, f"^{TITLE}", 0)
+    name = F.concat(title, F.array_join(F.zip_with(F.split(F.regexp_replace(match, f"^{TITLE}", ""), " "), surrogates, in_case_of), " "))
     return F.when(match.contains("@") | match.rlike(f"^{PATTERNS['ip']}$"), first).when(match.rlike(r"^\p{L}"), name).otherwise(numbers)
 
 
@@ -134,16 +146,30 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     come back as often as they occur.
     """
     source = texts_of(docs, id_col, text_col)
-    cuts = F.transform(pieces(F.col("text"), ANY), lambda p, i: F.struct(i.alias("i"), p["gap"].alias("gap"), p["match"].alias("match")))
-    first = fixed(source.withColumn("cuts", cuts).select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.when(F.col("cuts").isNull(), F.col("text")).alias("text"), "cuts"))
+    text = F.col("text")
+    cuts = F.when(text.rlike(PATTERNS["name"]), pieces(text, f"{ANY}|{MENTION}")).otherwise(pieces(text, ANY))
+    cuts = F.transform(cuts, lambda p, i: F.struct(i.alias("i"), p["gap"].alias("gap"), p["match"].alias("match")))
+    first = fixed(source.withColumn("cuts", cuts).select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.when(F.col("cuts").isNull(), text).alias("text"), "cuts"))
     parts = first.where("cuts is not null").select("_row", F.inline("cuts"))
-    matches = parts.where("match is not null").select("match").distinct().withColumn("entities", entities_in(F.col("match")))
+    found = parts.where(F.col("match").isNotNull() & ~F.col("match").rlike(f"^{NAME}$")).select("_row", "match")
+    matches = found.select("match").distinct().withColumn("entities", entities_in(F.col("match")))
     each = fixed(matches.select("match", F.posexplode("entities").alias("place", "e")).select("match", "place", "e.kind", "e.entity"))
-    named = each.join(dictionary(each, key), ["kind", "entity"]).groupBy("match").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("s"))
+    each = fixed(each.join(dictionary(each, key), ["kind", "entity"]))
+    named = each.groupBy("match").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("s"))
     new = fixed(named.select("match", laid_out(F.col("match"), F.transform("s", lambda s: s["surrogate"])).alias("new")))
     new = F.broadcast(new) if new.count() <= BROADCAST_ROWS else new
-    piece = F.struct("i", F.concat("gap", F.coalesce("new", F.lit(""))).alias("piece"))
-    whole = parts.join(new, "match", "left").groupBy("_row").agg(F.array_sort(F.collect_list(piece)).alias("all"), F.count("match").alias("n"))
+
+    # A name that is both a surname and a given name in a document counts as the surname.
+    titled = found.where(F.col("match").rlike(r"^\p{L}") & ~F.col("match").contains("@")).distinct()
+    names = titled.join(each, "match").groupBy("_row", "entity").agg(F.max(F.struct("kind", "surrogate"))["surrogate"].alias("surrogate"))
+    names = names.withColumnRenamed("entity", "word")
+    # What follows the last match has a key of its own, so such rows don't meet in one task.
+    own = F.concat(F.lit("row "), F.col("_row").cast("string"))
+    parts = parts.withColumns({"word": F.lower(F.coalesce("match", own)), "found": F.coalesce("match", own)})
+    parts = parts.join(new.withColumnRenamed("match", "found"), "found", "left").join(names, ["_row", "word"], "left")
+    put = F.coalesce("new", in_case_of(F.col("match"), F.col("surrogate")))
+    piece = F.struct("i", F.concat("gap", F.coalesce(put, "match", F.lit(""))).alias("piece"))
+    whole = parts.groupBy("_row").agg(F.array_sort(F.collect_list(piece)).alias("all"), F.count(put).alias("n"))
     whole = whole.select("_row", F.array_join(F.transform("all", lambda p: p["piece"]), "").alias("whole"), "n")
     joined = first.select("_row", "doc_id", "text").join(whole, "_row", "left")
     return joined.select("doc_id", F.coalesce("whole", "text").alias("text"), F.coalesce("n", F.lit(0)).alias("n_replaced"))

@@ -49,6 +49,28 @@ def test_one_surname_and_names_of_many_parts(spark):
     assert got[3].n_replaced == 0
 
 
+def test_later_mentions_without_title(spark):
+    texts = [
+        "Mr John Smith called. Smith said no, SMITH's brother too; John left with Jane Smithson.",
+        "Dr Anna Weiss-Lang met Prof. Dr. J. K. O'Brien. Anna and O'Brien agreed.",
+        "Smith and Anna are in no other document's list.",
+    ]
+    got = replaced(spark, texts)
+    first = re.fullmatch(r"Mr (\w+us) (\w+) called\. (\w+) said no, (\w+)'s brother too; (\w+) left with Jane Smithson\.", got[0].text)
+    assert first and first[2] == first[3] == first[4].capitalize() != "Smith" and first[4].isupper() and first[1] == first[5]
+    second = re.fullmatch(r"Dr (\w+ina) (\w+) met Prof\. Dr\. J\. K\. (\w+)\. (\w+) and (\w+) agreed\.", got[1].text)
+    assert second and second[1] == second[4] and second[3] == second[5]
+    assert got[0].n_replaced == 4 and got[1].n_replaced == 4
+    assert got[2].text == texts[2] and got[2].n_replaced == 0
+
+
+def test_long_text_of_names(spark):
+    text = "Mrs Mary Baker. " + "Baker-" * 20_000 + " " + "Some Words Here " * 20_000 + "Baker"
+    new = replaced(spark, [text])[0].text
+    name = re.match(r"Mrs \w+ina (\w+)\. ", new)[1]
+    assert new.endswith(f"Here {name}") and new.count("Some Words Here ") == 20_000
+
+
 def test_very_long_addresses_do_not_exhaust_the_stack(spark):
     got = replaced(spark, ["x@" + ".".join("a" * 40_000), "x@" + "a" * 100_000, "see x@a.example... and y@b."])
     assert re.fullmatch(r"[a-p.]+\d\d@example\.com", got[0].text) and got[1].n_replaced == 0
