@@ -215,10 +215,14 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, width: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group of near duplicates.
+    """One row of each group of near duplicates: that with the smallest id, one without an id last.
 
-    Ids are taken as unique; rows that repeat an id stay or go together.
+    Of rows that repeat an id, one stays as well. ``docs`` is read twice and
+    must give its rows in the same order, as a stored table does.
     """
-    groups = near_duplicates(docs, width, radius, id_col, text_col)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
+    name = F.col("row")[id_col]
+    named = numbered.select(F.struct(name.isNull().alias("unnamed"), name.alias("id"), "n").alias("doc_id"), F.col("row")[text_col].alias("text"))
+    groups = near_duplicates(named, width, radius)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.n")
+    return numbered.join(kept, "n", "left_semi").select("row.*")

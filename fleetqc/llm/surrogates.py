@@ -49,8 +49,8 @@ ENDINGS = {
     "latin": {"male": "us", "female": "ina", "surname male": "man", "surname female": "man"},
     "cyrillic": {"male": "ан", "female": "ина", "surname male": "ов", "surname female": "ова"},
 }
-#: Entities are broadcast up to this number and shuffled beyond it.
-BROADCAST_ROWS = 200_000
+#: Surrogates are broadcast up to this number of bytes and shuffled beyond it.
+BROADCAST_BYTES = 64 << 20
 
 
 def _digits(value: Column) -> Column:
@@ -157,7 +157,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     each = fixed(each.join(dictionary(each, key), ["kind", "entity"]))
     named = each.groupBy("match").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("s"))
     new = fixed(named.select("match", laid_out(F.col("match"), F.transform("s", lambda s: s["surrogate"])).alias("new")))
-    new = F.broadcast(new) if new.count() <= BROADCAST_ROWS else new
+    size = new.agg(F.sum(F.octet_length("match") + F.octet_length("new") + 64)).first()[0] or 0
+    new = F.broadcast(new) if size <= BROADCAST_BYTES else new
 
     # A name that is both a surname and a given name in a document counts as the surname.
     titled = found.where(F.col("match").rlike(r"^\p{L}") & ~F.col("match").contains("@")).distinct()

@@ -92,3 +92,11 @@ def test_empty_repeated_and_null_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((str(r.doc_id), str(r.component_id)) for r in simhash.near_duplicates(docs).collect())
     assert got == [("1", "1"), ("1", "1"), ("None", "1"), ("None", "None")]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "a b c d", 1), (3, "a b c d", 1), (None, "a b c d", 2), (5, "other words in this text", 3), (None, None, 4), (None, "", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    assert sorted(r.n for r in simhash.one_of_each(docs).collect()) in ([1, 3, 4], [1, 3, 5])
+    assert simhash.one_of_each(docs).columns == docs.columns
+    assert simhash.one_of_each(docs.limit(0)).count() == 0

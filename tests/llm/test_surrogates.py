@@ -87,3 +87,9 @@ def test_many_names_stay_distinct(spark):
 
 def test_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "k").count() == 0
+
+
+def test_shuffled_surrogates_are_the_same(spark, monkeypatch):
+    small = replaced(spark, TEXTS)
+    monkeypatch.setattr(surrogates, "BROADCAST_BYTES", 0)
+    assert replaced(spark, TEXTS) == small
