@@ -30,12 +30,14 @@ TITLES = {
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:['’-]\p{L}{2,}+){0,3}+"
 #: One or more titles and the initials after them, which stay as they are.
 TITLE = rf"(?:(?:{'|'.join(sum(TITLES.values(), []))})\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}"
+#: The letters that titles begin with; looking for these first is quicker than trying every title.
+INITIALS = "".join(sorted({t[0] for titles in TITLES.values() for t in titles}))
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?=[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z0-9.-]*[A-Za-z0-9-]",
     "ip": rf"(?<![\w.])(?:{BYTE}\.){{3}}{BYTE}(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\d+.-] ?)\b\d{3} \d{3} \d{4}(?! ?\d|\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
-    "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME}){{0,5}}",
+    "name": rf"(?=[{INITIALS}])(?<!\p{{L}}){TITLE}{NAME}(?: {NAME}){{0,5}}",
 }
 ANY = "|".join(PATTERNS.values())
 #: A capitalized word, which may be a name that the document has with a title elsewhere.
@@ -148,6 +150,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     source = texts_of(docs, id_col, text_col)
     text = F.col("text")
     cuts = F.when(text.rlike(PATTERNS["name"]), pieces(text, f"{ANY}|{MENTION}")).otherwise(pieces(text, ANY))
+    cuts = F.when(text.rlike(ANY), cuts)
     cuts = F.transform(cuts, lambda p, i: F.struct(i.alias("i"), p["gap"].alias("gap"), p["match"].alias("match")))
     first = fixed(source.withColumn("cuts", cuts).select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.when(F.col("cuts").isNull(), text).alias("text"), "cuts"))
     parts = first.where("cuts is not null").select("_row", F.inline("cuts"))
