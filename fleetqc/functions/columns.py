@@ -14,6 +14,8 @@ _OUTER_SPACE = "^[\\s\u00a0]+|[\\s\u00a0]+$"
 
 INF = float("inf")
 
+PANEL_TYPES = ("monocrystalline", "polycrystalline", "thin_film")
+
 
 def ntz(value) -> Column:
     """A naive ``datetime`` as a ``timestamp_ntz`` literal, independent of any time zone."""
@@ -62,6 +64,12 @@ def normalize_failure_type(c: str | Column) -> Column:
     return empty_to_null(cleaned)
 
 
+def normalize_panel_type(c: str | Column) -> Column:
+    """One of ``PANEL_TYPES``, whatever the case, hyphens, underscores and white space; other text is NULL."""
+    plain = F.regexp_replace(F.lower(col(c)), "(?U)[\\s_-]+", "")
+    return lookup(plain, {kind.replace("_", ""): kind for kind in PANEL_TYPES})
+
+
 def normalize_condition(c: str | Column) -> Column:
     """Canonical weather condition: trimmed, lower-cased, spaces as underscores."""
     return empty_to_null(F.translate(F.lower(strip(c)), " ", "_"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import moments, normalize_failure_type, safe_ratio
-from fleetqc.functions.frames import join_keys
+from fleetqc.functions.frames import join_keys, with_scalar_row
 from fleetqc.operators.enrich import DAYLIGHT_IRRADIANCE, WEATHER_RANGES
 from fleetqc.operators.sequence import block_window, ordered_blocks
+from fleetqc.session import shared_dir
 
 #: Gains that differ by less than this share count as equal.
 SAME_GAIN = 1e-9
@@ -205,3 +206,32 @@ def correlations(rows: DataFrame, measures: Sequence[str], drivers: Sequence[str
             within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
             found.append(F.struct(F.lit(measure).alias("measure"), F.lit(driver).alias("driver"), F.count(x).alias("n"), F.when(varied, within).alias("correlation")))
     return rows.groupBy(by).agg(F.array(*found).alias("found")).select(by, F.explode("found").alias("f")).select(by, "f.*")
+
+
+def variance_sources(rows: DataFrame, value: str, levels: Sequence[str]) -> DataFrame:
+    """How much of a value's variation lies between the groups of each level, and within the smallest.
+
+    ``levels`` go from the largest groups to the smallest, each inside the one
+    before it. A level's sum of squares compares the mean of each group with that
+    of the next larger one, weighted by rows; ``reading`` stands for single rows.
+    Rows are read once, to one row for each of the smallest groups.
+    """
+    v, low, high = F.col(value), F.min(value), F.max(value)
+    same = low == high  # equal values have exactly their mean, and no spread
+    spread = F.when(same, 0.0).otherwise(F.var_pop(v) * F.count(v)).alias("within")
+    shared_dir(rows.sparkSession)
+    smallest = rows.where(v.isNotNull()).groupBy(*levels).agg(F.count(v).alias("n"), low.alias("low"), high.alias("high"), F.when(same, low).otherwise(F.avg(v)).alias("mean"), spread)
+    smallest = smallest.checkpoint()
+    found = smallest.agg(F.lit("reading").alias("source"), F.sum("n").alias("groups"), F.sum("within").alias("sum_of_squares"))
+    groups = smallest
+    for i in reversed(range(len(levels))):
+        mean = F.when(F.min("low") == F.max("high"), F.min("low")).otherwise(F.sum(F.col("n") * F.col("mean")) / F.sum("n"))
+        larger = groups.groupBy(*levels[:i]).agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), mean.alias("mean"))
+        outer = larger.select(*levels[:i], F.col("mean").alias("outer"))
+        compared = join_keys(groups, outer, levels[:i]) if i else with_scalar_row(groups, outer)
+        squares = F.sum(F.col("n") * F.pow(F.col("mean") - F.col("outer"), 2))
+        found = found.unionByName(compared.agg(F.lit(levels[i]).alias("source"), F.count("*").alias("groups"), squares.alias("sum_of_squares")))
+        groups = larger
+    found = found.where("sum_of_squares is not null")
+    total = found.agg(F.sum("sum_of_squares").alias("_total"))
+    return with_scalar_row(found, total).select("source", "groups", "sum_of_squares", safe_ratio(100 * F.col("sum_of_squares"), F.col("_total")).alias("share_pct"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetqc.functions.columns import lookup, normalize_label, sum_or_zero
+from fleetqc.functions.columns import lookup, normalize_label, safe_ratio, sum_or_zero
+from fleetqc.functions.frames import with_scalar_row
 from fleetqc.operators.sequence import running_total
 
 DOWNTIME_RATE_USD = 100.0
@@ -166,3 +167,30 @@ def warranty_by_group(failures: DataFrame, panels: DataFrame, by: Sequence[str])
         F.sum(F.col("repair_cost_usd") * share).alias("warranty_exposure"),
         F.avg(F.col("warranty_covered").cast("double")).alias("covered_share"),
     )
+
+
+def cost_development(versions: DataFrame) -> DataFrame:
+    """Failures and repair cost of each month as they were known at every later month end.
+
+    ``versions`` holds all saved versions of the failure records. A version
+    counts from the first month start after it was saved until a later one
+    replaces it. Versions are added up by month and by the month starts they
+    last for before those are listed, so the list stays as small as the calendar.
+    """
+
+    def next_month(date: str) -> Column:
+        return F.add_months(F.trunc(date, "month"), 1)
+
+    dated = versions.select("event_id", "updated_at", "repair_cost_usd", F.trunc("failure_date", "month").alias("month"), next_month("updated_at").alias("since"))
+    months = with_scalar_row(dated.where("month is not null").select("month").distinct(), dated.agg(F.max("since").alias("end")))
+    grid = months.where(F.add_months("month", 1) <= F.col("end"))
+    grid = grid.select("month", "end", F.explode(F.sequence(F.add_months("month", 1), F.col("end"), F.expr("interval 1 month"))).alias("as_of"))
+
+    known = dated.groupBy("event_id", "since").agg(F.max_by(F.struct("month", "repair_cost_usd"), "updated_at").alias("v"))
+    replaced = F.lead("since").over(Window.partitionBy("event_id").orderBy("since"))
+    spans = known.select("v.*", "since", replaced.alias("replaced")).groupBy("month", "since", "replaced").agg(F.count("*").alias("n"), F.sum("repair_cost_usd").alias("cost"))
+    valid = (F.col("as_of") >= F.col("since")) & (F.col("replaced").isNull() | (F.col("as_of") < F.col("replaced")))
+    found = grid.join(spans, "month").where(valid).groupBy("month", "as_of").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
+    rows = grid.join(found, ["month", "as_of"], "left").select("month", "as_of", F.coalesce("n", F.lit(0)).alias("failures"), F.coalesce("cost", F.lit(0.0)).alias("total_cost"))
+    final = F.max_by("total_cost", "as_of").over(Window.partitionBy("month"))
+    return rows.withColumn("final_pct", safe_ratio(100 * F.col("total_cost"), final))

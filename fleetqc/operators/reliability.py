@@ -10,12 +10,14 @@ failures, and ``fallback_used`` says so.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetqc.functions.columns import normalize_failure_type, safe_ratio
+from fleetqc.functions.frames import with_scalar_row
 from fleetqc.operators.enrich import DAYS_PER_YEAR, with_repair_estimate
 from fleetqc.operators.sequence import block_window, core_rows, ordered_blocks
 
@@ -25,6 +27,8 @@ MTTR_FLOOR = 0.1
 DEFAULT_MTTR_HOURS = 8.0
 MTTR_COLUMNS = ("repair_time_hours", "downtime_hours", "repair_duration_hours")
 HOURS_PER_MONTH = 720.0
+SHAPE_RANGE = (1e-5, 1e5)
+SHAPE_HALVINGS = 55
 
 
 def failure_gaps(
@@ -175,6 +179,18 @@ def daily_availability(
     )
 
 
+def observed_panels(panels: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``panel_id``, ``installation_date`` and the observed days of each panel, from ``first`` up to but without ``last``."""
+    first = F.greatest("installation_date", F.lit(start))
+    last = F.least("decommissioned_date", F.lit(end))
+    return panels.where("installation_date is not null").select("panel_id", "installation_date", first.alias("first"), last.alias("last")).where("first < last")
+
+
+def _age(date: str) -> Column:
+    """Days since the panel's installation."""
+    return F.datediff(date, "installation_date")
+
+
 def failure_rate_by_age(panels: DataFrame, failures: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Failures per panel-year at each whole year of panel age.
 
@@ -183,25 +199,76 @@ def failure_rate_by_age(panels: DataFrame, failures: DataFrame, start: dt.date,
     by whole days, so every observed day belongs to one row; panels have one
     row for each year of age, not for each day. Failures on other days are left out.
     """
-    first = F.greatest("installation_date", F.lit(start))
-    last = F.least("decommissioned_date", F.lit(end))
-
-    def age(date: str) -> Column:
-        return F.datediff(date, "installation_date")
-
-    observed = panels.where("installation_date is not null").select("panel_id", "installation_date", first.alias("first"), last.alias("last")).where("first < last")
+    observed = observed_panels(panels, start, end)
     year = F.floor(F.col("day") / DAYS_PER_YEAR).cast("int")
-    spans = observed.select(age("first").alias("from"), age("last").alias("to"))
+    spans = observed.select(_age("first").alias("from"), _age("last").alias("to"))
     years = F.sequence(F.floor(F.col("from") / DAYS_PER_YEAR).cast("int"), F.floor((F.col("to") - 1) / DAYS_PER_YEAR).cast("int"))
     spans = spans.select("from", "to", F.explode(years).alias("age_years"))
     days = F.least("to", F.ceil((F.col("age_years") + 1) * DAYS_PER_YEAR)) - F.greatest("from", F.ceil(F.col("age_years") * DAYS_PER_YEAR))
     time = spans.groupBy("age_years").agg((F.sum(days) / DAYS_PER_YEAR).alias("panel_years"))
     hits = failures.select("panel_id", "failure_date").join(observed, "panel_id").where("failure_date >= first and failure_date < last")
-    hits = hits.select(age("failure_date").alias("day")).groupBy(year.alias("age_years")).agg(F.count("*").alias("failures"))
+    hits = hits.select(_age("failure_date").alias("day")).groupBy(year.alias("age_years")).agg(F.count("*").alias("failures"))
     rows = time.join(hits, "age_years", "left").withColumn("failures", F.coalesce("failures", F.lit(0)))
     return rows.select("age_years", "panel_years", "failures", (F.col("failures") / F.col("panel_years")).alias("failures_per_panel_year"))
 
 
+def wear_out(panels: DataFrame, failures: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Fit per failure type how the failure rate changes with panel age.
+
+    A panel observed from age a to b (in years) is expected to have
+    ``rate * (b^shape - a^shape)`` failures. The estimates have the greatest
+    likelihood; both are NULL where it has no maximum. With the ages at
+    failure t, the shape is where ``1 / shape + mean(ln t)`` equals the slope of
+    ``ln sum(b^shape - a^shape)``, and their difference only falls.
+
+    All panels enter as one net count for each day of age at which observation
+    ends or begins, a list no longer than the days since the oldest panel was
+    installed. Ages are taken relative to the greatest, so no power overflows.
+    """
+    observed = observed_panels(panels, start, end)
+    bounds = F.explode(F.array(F.struct(_age("last").alias("day"), F.lit(1).alias("n")), F.struct(_age("first").alias("day"), F.lit(-1).alias("n"))))
+    net = observed.select(bounds.alias("b")).groupBy("b.day").agg(F.sum("b.n").cast("double").alias("n")).where("n != 0")
+    exposure = net.agg(
+        F.max("day").alias("oldest"),
+        F.coalesce(F.sum(F.when(F.col("day") == 0, F.col("n"))), F.lit(0.0)).alias("new"),
+        F.array_sort(F.collect_list(F.when(F.col("day") > 0, F.struct("day", "n")))).alias("bounds"),
+    )
+    exposure = exposure.select(
+        "oldest", "new", F.transform("bounds", lambda b: F.struct(F.log(b["day"] / F.col("oldest")).alias("x"), b["n"].alias("n"))).alias("bounds")
+    )
+    hits = failures.select("panel_id", "failure_date", normalize_failure_type("failure_type").alias("failure_type")).where("failure_type is not null")
+    hits = hits.join(observed, "panel_id").where("failure_date >= first and failure_date < last")
+    ages = hits.groupBy("failure_type", _age("failure_date").alias("day")).agg(F.count("*").alias("n"))
+    types = with_scalar_row(ages, exposure.select("oldest")).groupBy("failure_type").agg(
+        F.sum("n").alias("failures"), (F.sum(F.col("n") * F.log((F.col("day") + 0.5) / F.col("oldest"))) / F.sum("n")).alias("mean_log")
+    )
+    rows = with_scalar_row(types, exposure)
+
+    def total(term) -> Column:
+        return F.aggregate("bounds", F.lit(0.0), lambda sum_, b: sum_ + b["n"] * term(b["x"]))
+
+    def expected(shape: Column) -> Column:
+        # The net counts add up to 0, so 1 can be taken from every power; small shapes keep their digits.
+        return total(lambda x: F.expm1(shape * x)) - F.col("new")
+
+    def slope(shape: Column) -> Column:
+        return 1 / shape + F.col("mean_log") - total(lambda x: F.exp(shape * x) * x) / expected(shape)
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = (span["low"] + span["high"]) / 2
+        rising = slope(F.exp(middle)) > 0
+        return F.struct(F.when(rising, middle).otherwise(span["low"]).alias("low"), F.when(rising, span["high"]).otherwise(middle).alias("high"))
+
+    # As the shape nears 0 the difference stays positive if a panel was observed from its first day.
+    at_zero = F.col("mean_log") - safe_ratio(total(lambda x: x * x), 2 * total(lambda x: x))
+    has_maximum = (F.col("new") < 0) | (at_zero > 0)
+    widest = F.struct(F.lit(math.log(SHAPE_RANGE[0])).alias("low"), F.lit(math.log(SHAPE_RANGE[1])).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(SHAPE_HALVINGS)), widest, halve, lambda span: F.exp((span["low"] + span["high"]) / 2))
+    fitted = rows.withColumn("shape", F.when(has_maximum, found))
+    rate = F.exp(F.log("failures") - F.col("shape") * F.log(F.col("oldest") / DAYS_PER_YEAR) - F.log(expected(F.col("shape"))))
+    return fitted.select("failure_type", "failures", "shape", rate.alias("rate"))
+
+
 def recurrences(failures: DataFrame, days: int, judged_until: dt.date) -> DataFrame:
     """How often the same type of failure returns on the same panel within ``days``, per type.
 

@@ -65,3 +65,10 @@ def clear_sky_irradiance_residuals(spark: SparkSession, tables_dir: str) -> Data
     rows = enrich.with_cyclic_baseline(rows, "timestamp", enrich.CLEAR_SKY_W_M2, "clear_sky_w_m2", seasonal_amplitude=0.3, daily=0.8)
     clear = F.when(F.hour("timestamp").between(6, 18), F.col("clear_sky_w_m2")).otherwise(F.lit(0.0))
     return rows.select("panel_id", "timestamp", clear.alias("clear_sky_w_m2"), (F.col("irradiance_w_m2") - clear).alias("residual_w_m2"))
+
+
+def efficiency_variance_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of site, panel type, panel and single readings in the variation of daylight efficiency."""
+    rows = condition.daylight(readings(spark, tables_dir)).where("panel_type is not null")
+    found = condition.variance_sources(rows, "efficiency_percent", ["site_id", "panel_type", "panel_id"])
+    return found.withColumn("source", F.regexp_replace("source", "_id$", ""))

@@ -177,3 +177,14 @@ def maintenance_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One prioritized work order per panel with unrepaired failures at the end of 2023."""
     panels = registry_panels(read_table(spark, tables_dir, "panel_registry"))
     return reliability.work_orders(failures(spark, tables_dir), panels, RECORDS_END - dt.timedelta(days=1))
+
+
+def repair_cost_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's reported failures and repair cost grew at later month ends."""
+    return cost.cost_development(read_table(spark, tables_dir, "failure_events"))
+
+
+def failure_wear_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each failure type's rate changes with panel age: early failures or wear-out."""
+    panels = registry_panels(read_table(spark, tables_dir, "panel_registry"))
+    return reliability.wear_out(panels, failures(spark, tables_dir), RECORDS_BEGIN, RECORDS_END)

@@ -18,7 +18,8 @@ from fleetqc.functions.columns import moments
 from fleetqc.plans.common import BASELINE_END, baseline_cut, power_series
 from fleetqc.plans.spc import baseline_limits
 from fleetqc.session import new_run_dir
-from fleetqc.streaming import ingest, monitor
+from fleetqc.sources.tables import read_table
+from fleetqc.streaming import daily, ingest, monitor
 from fleetqc.streaming.finalizing import saved
 from fleetqc.streaming.sources import telemetry_files
 
@@ -60,6 +61,18 @@ def live_panel_status(spark: SparkSession, tables_dir: str, run_dir: str | None
     return monitor.read_panel_status(spark, f"{run}/status")
 
 
+def daily_panel_summary(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One summary row per panel and day, brought up to date with each quarter's arrivals in turn."""
+    run = run_dir or new_run_dir(spark, "daily_panel_summary")
+    arrivals = read_table(spark, tables_dir, "panel_performance")
+    quarter = F.trunc("received_at", "quarter")
+    for start in sorted(r.start for r in arrivals.select(quarter.alias("start")).distinct().collect()):
+        end = F.add_months(F.lit(start), 3).cast("timestamp_ntz")
+        load = arrivals.where((F.col("received_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("received_at") < end))
+        daily.apply_load(spark, load, f"from-{start}", run)
+    return daily.read_summary(spark, run)
+
+
 def stream_capability(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily efficiency capability per site over streaming telemetry, 14 days of lateness allowed."""
     run = run_dir or new_run_dir(spark, "stream_capability")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(value):
+    if isinstance(value, (list, np.ndarray)):
+        return [_norm(v) for v in value]
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, dt.datetime):
