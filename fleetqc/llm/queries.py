@@ -7,6 +7,7 @@ Tokenizer files are looked up in the folder that the environment variable
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,13 +103,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of personal data.
+def surrogate_key() -> str:
+    """The secret key of the surrogates, from the environment variable ``SURROGATE_KEY``.
 
-    The environment variable ``SURROGATE_KEY`` sets the key; keep it secret
-    where the surrogates must not be guessed.
+    Without it every run takes a new random key: nobody can work out the
+    surrogates, and those of different runs do not match.
     """
-    return surrogates.replace_personal_data(read(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "surrogates"))
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(read(spark, folder, "documents"), surrogate_key())
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

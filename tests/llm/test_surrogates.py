@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from fleetqc.llm import surrogates
+from fleetqc.llm.queries import surrogate_key
 
 TEXTS = [
     "Write to Ann.Lee@mail.example.net or ann.lee@mail.example.net, not bob.7@x.org.",
@@ -93,3 +94,10 @@ def test_shuffled_surrogates_are_the_same(spark, monkeypatch):
     small = replaced(spark, TEXTS)
     monkeypatch.setattr(surrogates, "BROADCAST_BYTES", 0)
     assert replaced(spark, TEXTS) == small
+
+
+def test_key_is_never_a_public_one(monkeypatch):
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert len(surrogate_key()) == 64 and surrogate_key() != surrogate_key()
+    monkeypatch.setenv("SURROGATE_KEY", "own")
+    assert surrogate_key() == "own"
