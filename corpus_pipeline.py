@@ -6,8 +6,6 @@ the result of every stage as Parquet and reads it again for the next one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Put surrogates in place of personal data; ``n_chars`` follows the new text."""
     others = F.struct(*[c for c in docs.columns if c != "text"])
     new = surrogates.replace_personal_data(
-        docs.select(others.alias("others"), "text"), os.environ.get("SURROGATE_KEY", "surrogates"), id_col="others"
+        docs.select(others.alias("others"), "text"), queries.surrogate_key(), id_col="others"
     )
     columns = [F.col("text") if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns]
     new = new.select(*columns)
