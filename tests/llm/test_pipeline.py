@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 
-def test_stages_keep_columns_and_clean_documents(spark, medium_dir):
+def test_stages_keep_columns_and_clean_documents(spark, medium_dir, monkeypatch):
+    monkeypatch.setenv("SURROGATE_KEY", "one key for both runs")
     docs = first = spark.read.parquet(f"{medium_dir}/documents.parquet")
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
