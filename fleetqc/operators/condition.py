@@ -16,7 +16,7 @@ from fleetqc.functions.columns import moments, normalize_failure_type, safe_rati
 from fleetqc.functions.frames import join_keys, with_scalar_row
 from fleetqc.operators.enrich import DAYLIGHT_IRRADIANCE, WEATHER_RANGES
 from fleetqc.operators.sequence import block_window, ordered_blocks
-from fleetqc.session import shared_dir
+from fleetqc.session import block_count, shared_dir
 
 #: Gains that differ by less than this share count as equal.
 SAME_GAIN = 1e-9
@@ -114,20 +114,24 @@ def compared_days(repaired: DataFrame, days: int = COMPARED_DAYS) -> DataFrame:
     return repaired.select("event_id", "panel_id", spans).select("event_id", "panel_id", "s.after", F.explode("s.days").alias("day"))
 
 
-def repair_effects(readings: DataFrame, repaired: DataFrame, days: int = COMPARED_DAYS) -> DataFrame:
+def repair_effects(readings: DataFrame, repaired: DataFrame, days: int = COMPARED_DAYS, blocks: int | None = None) -> DataFrame:
     """Per failure type, daylight efficiency before failures and after their repairs, with a paired t-statistic.
 
     Each failure compares the mean of its panel's readings on the ``days``
     days before it with that of the days after the repair; it counts if both exist.
+    Days and readings meet in ``blocks`` partitions.
     """
-    usable = daylight(readings).where("efficiency_percent is not null")
-    daily = usable.groupBy("panel_id", F.to_date("timestamp").alias("day")).agg(F.sum("efficiency_percent").alias("total"), F.count("*").alias("n"))
+    blocks = blocks or block_count(readings.sparkSession)
+    usable = daylight(readings).where("efficiency_percent is not null").select("panel_id", F.to_date("timestamp").alias("day"), "efficiency_percent")
+    daily = usable.repartition(blocks, "panel_id", "day").groupBy("panel_id", "day").agg(F.sum("efficiency_percent").alias("total"), F.count("*").alias("n"))
 
     def mean(after: bool) -> Column:
         side = F.col("after") == after
         return safe_ratio(F.sum(F.when(side, F.col("total"))), F.sum(F.when(side, F.col("n"))))
 
-    found = compared_days(repaired, days).join(daily, ["panel_id", "day"]).groupBy("event_id").agg(mean(False).alias("before"), mean(True).alias("after"))
+    # Sixty days for each failure are more rows than Spark expects of them; a merge join sends none of them whole.
+    wanted = compared_days(repaired, days).repartition(blocks, "panel_id", "day").hint("merge")
+    found = wanted.join(daily, ["panel_id", "day"]).groupBy("event_id").agg(mean(False).alias("before"), mean(True).alias("after"))
     both = found.where("before is not null and after is not null").withColumn("change", F.col("after") - F.col("before"))
     rows = repaired.select("event_id", "failure_type").join(both, "event_id", "left")
     result = rows.groupBy("failure_type").agg(F.count("*").alias("failures"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"), *moments("change"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetqc.operators import condition, enrich, link
 from fleetqc.operators.current import current_readings
-from fleetqc.plans.common import failures, readings, readings_on
-from fleetqc.session import block_count
+from fleetqc.plans.common import failures, readings, readings_on, telemetry_blocks
+from fleetqc.session import table_blocks
 from fleetqc.sources.tables import distinct_weather, read_table, registry_panels
 
 YEAR = 2023
@@ -19,7 +19,8 @@ WEATHER_DRIVERS = ["ambient_temperature_c", "humidity_percent", "wind_speed_ms",
 
 def _sorted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current readings, range-partitioned and sorted by panel and time."""
-    return current_readings(read_table(spark, tables_dir, "panel_performance"), range_blocks=block_count(spark))
+    raw = read_table(spark, tables_dir, "panel_performance")
+    return current_readings(raw, range_blocks=table_blocks(raw))
 
 
 def efficiency_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def repair_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daylight efficiency before failures and after their repairs, per failure type."""
     repaired = condition.repaired_failures(failures(spark, tables_dir))
     near = readings_on(spark, tables_dir, condition.compared_days(repaired))
-    return condition.repair_effects(near, repaired)
+    return condition.repair_effects(near, repaired, blocks=telemetry_blocks(spark, tables_dir))
 
 
 def monthly_energy_yield(spark: SparkSession, tables_dir: str) -> DataFrame:

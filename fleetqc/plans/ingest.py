@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.operators.current import current_failures as latest_failures
 from fleetqc.operators.current import current_readings as latest_readings
-from fleetqc.session import block_count, new_run_dir
+from fleetqc.session import new_run_dir, table_blocks
 from fleetqc.sources import crew_reports
 from fleetqc.sources.files import load_tables, read_csv, read_json, write_csv, write_json
 from fleetqc.sources.schemas import FAILURE_EVENTS, REQUIRED_COLUMNS
@@ -33,7 +33,8 @@ def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     row-group statistics of its files let a scan for some panels or a time span
     skip the rest.
     """
-    current = latest_readings(read_table(spark, tables_dir, "panel_performance"), range_blocks=block_count(spark))
+    raw = read_table(spark, tables_dir, "panel_performance")
+    current = latest_readings(raw, range_blocks=table_blocks(raw))
     return write_table(current, f"{new_run_dir(spark, 'current_readings')}/readings")
 
 
