@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetqc.operators import condition
+from fleetqc.plans import spc as spc_plans
 from fleetqc.sources.schemas import PANEL_PERFORMANCE, SCHEMAS
 
 START = dt.datetime(2023, 1, 1)
@@ -43,6 +44,16 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        spc_plans.run_rule_counts,
+    ],
+)
+def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
+    assert re.search(r"hashpartitioning\([^)]*, 12\)", plan(query(spark, tables), capsys))
+
+
 def test_days_around_failures_are_never_sent_whole(spark, tables, capsys):
     day = dt.date(2023, 1, 15)
     repaired = spark.createDataFrame([("E1", "P1", day, day, "Crack")], "event_id string, panel_id string, failure_date date, repair_date date, failure_type string")
