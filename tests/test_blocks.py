@@ -48,6 +48,7 @@ def plan(df, capsys) -> str:
     "query",
     [
         spc_plans.run_rule_counts,
+        spc_plans.same_side_runs,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
