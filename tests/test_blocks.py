@@ -49,6 +49,7 @@ def plan(df, capsys) -> str:
     [
         spc_plans.run_rule_counts,
         spc_plans.same_side_runs,
+        spc_plans.two_of_three_alerts,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
