@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetqc.operators import condition
+from fleetqc.operators import condition, spc
 from fleetqc.plans import spc as spc_plans
 from fleetqc.sources.schemas import PANEL_PERFORMANCE, SCHEMAS
 
@@ -50,6 +50,7 @@ def plan(df, capsys) -> str:
         spc_plans.run_rule_counts,
         spc_plans.same_side_runs,
         spc_plans.two_of_three_alerts,
+        spc_plans.stuck_sensor_runs,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
@@ -62,3 +63,10 @@ def test_days_around_failures_are_never_sent_whole(spark, tables, capsys):
     effects = condition.repair_effects(spark.read.parquet(f"{tables}/panel_performance.parquet"), repaired)
     assert not re.search(r"Broadcast\w+ \[panel_id#\d+, day#", plan(effects, capsys))
     assert effects.first().compared == 1
+
+
+def test_a_constant_run_may_span_blocks(spark):
+    values = [1.0, 2.0, *[5.0] * 60, 3.0, *[4.0] * 7, *[0.0] * 9, *[6.0] * 8]
+    series = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)] + [("b", i, 5.0) for i in range(8)], "g string, t int, value double")
+    runs = spc.constant_runs(series, ["t"], ["g"]).collect()
+    assert sorted((r.g, r.value, r.run_start, r.run_end, r.readings) for r in runs) == [("a", 5.0, 2, 61, 60), ("a", 6.0, 79, 86, 8), ("b", 5.0, 0, 7, 8)]
