@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetqc.operators import condition, spc
+from fleetqc.operators import condition, report, spc
+from fleetqc.operators.current import current_readings
 from fleetqc.plans import spc as spc_plans
-from fleetqc.sources.schemas import PANEL_PERFORMANCE, SCHEMAS
+from fleetqc.sources.schemas import FAILURE_EVENTS, PANEL_PERFORMANCE, SCHEMAS
 
 START = dt.datetime(2023, 1, 1)
 
@@ -57,6 +58,13 @@ def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
     assert re.search(r"hashpartitioning\([^)]*, 12\)", plan(query(spark, tables), capsys))
 
 
+def test_scorecard_series_use_the_given_blocks(spark, tables, capsys):
+    readings = current_readings(spark.read.parquet(f"{tables}/panel_performance.parquet"))
+    card = report.scorecard(readings, spark.createDataFrame([], FAILURE_EVENTS), ["site_id"], blocks=12)
+    assert re.search(r"hashpartitioning\(site_id[^)]*_block[^)]*, 12\)", plan(card, capsys))
+    assert card.first().n_power == 1000
+
+
 def test_days_around_failures_are_never_sent_whole(spark, tables, capsys):
     day = dt.date(2023, 1, 15)
     repaired = spark.createDataFrame([("E1", "P1", day, day, "Crack")], "event_id string, panel_id string, failure_date date, repair_date date, failure_type string")
