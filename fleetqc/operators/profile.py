@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from fleetqc.functions.frames import with_scalar_row
 from fleetqc.operators.sequence import running_total
+from fleetqc.session import table_blocks
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 APPROX_ACCURACY = 10000
@@ -166,7 +167,8 @@ def data_quality(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[st
     """Per table: stored rows, distinct rows, distinct natural keys and missing cells.
 
     Distinct rows treat NULL as equal to NULL and NaN as equal to NaN, as
-    Spark's grouping does.
+    Spark's grouping does.  Rows are dealt out by their key once, into more
+    partitions for a larger table, and both are counted there.
     """
     parts = []
     for name, df in tables.items():
@@ -174,10 +176,10 @@ def data_quality(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[st
             F.count(F.lit(1)).alias("row_count"),
             sum((F.count_if(missing(df, c)) for c in df.columns), F.lit(0)).cast("long").alias("null_cells"),
         )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        distinct_keys = df.select(*keys[name]).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-        # Three one-row aggregates side by side.
-        row = with_scalar_row(with_scalar_row(sizes, distinct_rows), distinct_keys)
+        per_key = df.repartition(table_blocks(df), *keys[name]).distinct().groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("_rows"))
+        distinct = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_keys"))
+        # Two one-row aggregates side by side.
+        row = with_scalar_row(sizes, distinct)
         parts.append(row.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows", "distinct_keys", "null_cells"))
     return _union(parts)
 

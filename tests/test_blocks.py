@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.operators import condition, report, spc
 from fleetqc.operators.current import current_readings
+from fleetqc.operators.profile import data_quality
 from fleetqc.plans import spc as spc_plans
 from fleetqc.sources.schemas import FAILURE_EVENTS, PANEL_PERFORMANCE, SCHEMAS
 
@@ -58,6 +59,14 @@ def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
     assert re.search(r"hashpartitioning\([^)]*, 12\)", plan(query(spark, tables), capsys))
 
 
+def test_rows_are_compared_in_more_partitions_for_a_longer_table(spark, tables, capsys):
+    table = spark.read.parquet(f"{tables}/panel_performance.parquet")
+    found = data_quality({"t": table.unionByName(table)}, {"t": ["panel_id", "timestamp"]})
+    assert re.search(r"hashpartitioning\(panel_id[^)]*, 23\)", plan(found, capsys))
+    row = found.first()
+    assert (row.row_count, row.distinct_rows, row.distinct_keys) == (2000, 1000, 1000)
+
+
 def test_scorecard_series_use_the_given_blocks(spark, tables, capsys):
     readings = current_readings(spark.read.parquet(f"{tables}/panel_performance.parquet"))
     card = report.scorecard(readings, spark.createDataFrame([], FAILURE_EVENTS), ["site_id"], blocks=12)
