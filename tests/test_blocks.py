@@ -53,6 +53,7 @@ def plan(df, capsys) -> str:
         spc_plans.same_side_runs,
         spc_plans.two_of_three_alerts,
         spc_plans.stuck_sensor_runs,
+        spc_plans.fleet_individuals_chart,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
