@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetqc.operators import condition, report, spc
 from fleetqc.operators.current import current_readings
 from fleetqc.operators.profile import data_quality
+from fleetqc.plans import condition as condition_plans
 from fleetqc.plans import spc as spc_plans
 from fleetqc.sources.schemas import FAILURE_EVENTS, PANEL_PERFORMANCE, SCHEMAS
 
@@ -54,6 +55,7 @@ def plan(df, capsys) -> str:
         spc_plans.two_of_three_alerts,
         spc_plans.stuck_sensor_runs,
         spc_plans.fleet_individuals_chart,
+        condition_plans.efficiency_change_points,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
