@@ -55,6 +55,7 @@ def plan(df, capsys) -> str:
         spc_plans.two_of_three_alerts,
         spc_plans.stuck_sensor_runs,
         spc_plans.fleet_individuals_chart,
+        spc_plans.moving_range,
         condition_plans.efficiency_change_points,
     ],
 )
