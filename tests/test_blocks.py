@@ -56,6 +56,7 @@ def plan(df, capsys) -> str:
         spc_plans.stuck_sensor_runs,
         spc_plans.fleet_individuals_chart,
         spc_plans.moving_range,
+        spc_plans.rolling_range,
         condition_plans.efficiency_change_points,
     ],
 )
