@@ -57,6 +57,7 @@ def plan(df, capsys) -> str:
         spc_plans.fleet_individuals_chart,
         spc_plans.moving_range,
         spc_plans.rolling_range,
+        spc_plans.trend_runs,
         condition_plans.efficiency_change_points,
     ],
 )
