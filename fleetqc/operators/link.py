@@ -112,8 +112,13 @@ def failures_with_weather(failures: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str = "panel_id") -> DataFrame:
-    """Rows of ``child`` whose key matches no key of ``parent`` (exact comparison)."""
-    return child.join(parent.select(key).distinct(), key, "left_anti")
+    """Rows of ``child`` whose key matches no key of ``parent`` (exact comparison).
+
+    An outer join, since Spark may move an anti join below the aggregation that
+    made ``child``, and then shuffles all its rows by a key of very unequal shares.
+    """
+    known = parent.select(key).distinct().withColumn("_known", F.lit(True))
+    return child.join(known, key, "left").where(F.col("_known").isNull()).select(*child.columns)
 
 
 def signal_before(failures: DataFrame, flagged_days: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

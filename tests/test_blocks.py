@@ -12,6 +12,7 @@ from fleetqc.operators import condition, report, spc
 from fleetqc.operators.current import current_readings
 from fleetqc.operators.profile import data_quality
 from fleetqc.plans import condition as condition_plans
+from fleetqc.plans import links
 from fleetqc.plans import spc as spc_plans
 from fleetqc.sources.schemas import FAILURE_EVENTS, PANEL_PERFORMANCE, SCHEMAS
 
@@ -59,12 +60,19 @@ def plan(df, capsys) -> str:
         spc_plans.rolling_range,
         spc_plans.trend_runs,
         condition_plans.efficiency_change_points,
+        links.orphan_readings,
     ],
 )
 def test_a_longer_table_is_cut_into_more_blocks(spark, tables, capsys, query):
     assert re.search(r"hashpartitioning\([^)]*, 12\)", plan(query(spark, tables), capsys))
 
 
+def test_readings_are_counted_before_their_panels_are_looked_up(spark, tables, capsys):
+    found = links.orphan_readings(spark, tables)
+    assert "LeftAnti" not in plan(found, capsys)
+    assert [(r.panel_id, r.readings) for r in found.collect()] == [("P1", 1000)]
+
+
 def test_rows_are_compared_in_more_partitions_for_a_longer_table(spark, tables, capsys):
     table = spark.read.parquet(f"{tables}/panel_performance.parquet")
     found = data_quality({"t": table.unionByName(table)}, {"t": ["panel_id", "timestamp"]})
