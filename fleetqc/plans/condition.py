@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetqc.operators import condition, enrich, link
 from fleetqc.operators.current import current_readings
-from fleetqc.plans.common import failures, readings, readings_on, telemetry_blocks
+from fleetqc.plans.common import failures, readings, readings_on
 from fleetqc.session import table_blocks
 from fleetqc.sources.tables import distinct_weather, read_table, registry_panels
 
@@ -38,7 +38,7 @@ def repair_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daylight efficiency before failures and after their repairs, per failure type."""
     repaired = condition.repaired_failures(failures(spark, tables_dir))
     near = readings_on(spark, tables_dir, condition.compared_days(repaired))
-    return condition.repair_effects(near, repaired, blocks=telemetry_blocks(spark, tables_dir))
+    return condition.repair_effects(near, repaired, blocks=table_blocks(read_table(spark, tables_dir, "panel_performance")))
 
 
 def monthly_energy_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
