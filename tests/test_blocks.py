@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetqc.operators import condition, report, spc
+from fleetqc.operators import condition, models, report, spc
 from fleetqc.operators.current import current_readings
 from fleetqc.operators.profile import data_quality
 from fleetqc.plans import condition as condition_plans
@@ -88,6 +88,13 @@ def test_scorecard_series_use_the_given_blocks(spark, tables, capsys):
     assert card.first().n_power == 1000
 
 
+def test_a_forecast_reads_the_telemetry_once(spark, tables, capsys):
+    weather = spark.createDataFrame([], SCHEMAS["environmental_data"])
+    series = models.site_day_series(spark.read.parquet(f"{tables}/panel_performance.parquet"), weather)
+    assert "FileScan" not in plan(series, capsys)
+    assert series.count() == 42
+
+
 def test_days_around_failures_are_never_sent_whole(spark, tables, capsys):
     day = dt.date(2023, 1, 15)
     repaired = spark.createDataFrame([("E1", "P1", day, day, "Crack")], "event_id string, panel_id string, failure_date date, repair_date date, failure_type string")
