@@ -95,6 +95,13 @@ def test_a_forecast_reads_the_telemetry_once(spark, tables, capsys):
     assert series.count() == 42
 
 
+def test_risk_features_read_the_telemetry_once(spark, tables, capsys):
+    failures = spark.createDataFrame([], FAILURE_EVENTS)
+    months = models.panel_month_features(spark.read.parquet(f"{tables}/panel_performance.parquet"), failures)
+    assert "FileScan" not in plan(months, capsys)
+    assert sorted(r.readings for r in months.collect()) == [256, 744]
+
+
 def test_days_around_failures_are_never_sent_whole(spark, tables, capsys):
     day = dt.date(2023, 1, 15)
     repaired = spark.createDataFrame([("E1", "P1", day, day, "Crack")], "event_id string, panel_id string, failure_date date, repair_date date, failure_type string")
