@@ -140,7 +140,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     parts = cut.select(F.substring_index(record, END, 1).alias("head"), record.alias("record"))
     parts = parts.select(F.str_to_map("head", F.lit("\r\n"), F.lit(": ")).alias("f"), F.substr("record", F.length("head") + len(END) + 1).alias("block"))
     length = F.octet_length("block") - F.col("f")["Content-Length"].cast("long")
-    damaged = F.raise_error(F.concat(F.lit("damaged record "), F.col("f")["WARC-Record-ID"])).cast("string")
+    damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged record"), F.col("f")["WARC-Record-ID"])).cast("string")
     ended = F.when((length == len(END)) & F.col("block").endswith(END), F.substr("block", F.lit(1), F.length("block") - len(END)))
     parts = parts.select("f", F.when(length == 0, F.col("block")).otherwise(F.coalesce(ended, damaged)).alias("block"))
     http = F.substring_index("block", END, 1)
