@@ -3,18 +3,20 @@
 Every word of the examples is a term. Its weight in a text is the root of its
 count times its inverse document frequency in the whole corpus, times its
 correlation with the labels among the examples (phi), so that words which tell
-toxic texts apart decide what is near. The examples lie in blocks, and an
-inverted index keeps, for each term, the blocks that have it and its largest
-weight there. These give an upper bound of a block's cosines, so blocks that
-cannot hold a neighbour are skipped without changing the result. The
-neighbours vote by distance, and the votes are calibrated on the examples.
+toxic texts apart decide what is near. The examples lie in blocks. An inverted
+index keeps which examples have a term; for common terms it also keeps the
+largest weight in each block. What a text's rare terms add to each cosine, and
+the largest weights of its common ones, give an upper bound of a block's
+cosines, so blocks that cannot hold a neighbour are skipped without changing
+the result. Many texts are looked up together, block by block. The neighbours
+vote by distance, and the votes are calibrated on the examples.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,21 @@ def ranges(ends: np.ndarray, items: np.ndarray, values: np.ndarray) -> tuple[np.
     return np.repeat(shift, lengths) + np.arange(lengths.sum()), np.repeat(values, lengths)
 
 
+def grouped(vectors: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Lists of vectors to look up together, small enough for little memory."""
+    group, size = [], 0
+    for vector in vectors:
+        group.append(vector)
+        size += len(vector[0])
+        if len(group) == 128 or size > 50_000:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class Index:
-    """Labelled examples in blocks, and for each term the blocks that have it.
+    """Labelled examples in blocks, and for each term the examples that have it.
 
     ``examples`` holds (id, share of toxic labels, term counts), one for each
     distinct text; ``scale`` is what a term's count is weighted with.
@@ -59,13 +74,18 @@ class Index:
         term = np.concatenate([np.zeros(0, int), *(vectors[i][0] for i in order)])
         by_term = np.lexsort((row, term))
         self.rows, self.weights = row[by_term].astype(np.int32), np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term]
-        # An entry is what a term has in one block: a piece of its postings and their largest weight.
-        entry = term[by_term] * (len(order) // block + 1) + self.rows // block
-        first = np.flatnonzero(np.diff(entry, prepend=-1))
-        self.pieces = np.append(first, len(entry))
-        self.most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-        self.blocks = self.rows[first] // block
-        self.heads = np.searchsorted(term[by_term][first], np.arange(len(scale) + 1))
+        uses = np.bincount(term, minlength=len(scale))
+        self.ends = np.append(0, np.cumsum(uses))
+        # Common terms lie in a matrix for each block; their number is bounded, and the others have only their postings.
+        often = np.argsort(-uses, kind="stable")[:1000]
+        often = often[uses[often] * 16 > len(order)]
+        self.column = np.full(len(scale), -1)
+        self.column[often] = np.arange(len(often))
+        self.common = np.zeros((-(-len(order) // block), len(often), block))
+        column = self.column[term[by_term]]
+        held = column >= 0
+        self.common[self.rows[held] // block, column[held], self.rows[held] % block] = self.weights[held]
+        self.most = self.common.max(axis=2).T
         self.votes: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
         self.calibrate([vectors[i] for i in order])
 
@@ -76,44 +96,65 @@ class Index:
         weight = np.sqrt([k[1] for k in known]) * self.scale[place]
         return place, weight / max(np.linalg.norm(weight), 1e-300)
 
-    def nearest(self, place: np.ndarray, weight: np.ndarray, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``neighbours`` examples with the greatest cosines, and these; ``own`` is left out.
+    def nearest(self, place: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``neighbours`` examples with the greatest cosines, and these."""
+        at, cosine = self.nearest_to_each([(place, weight)])
+        return at[0], cosine[0]
+
+    def nearest_to_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest`` for many vectors, a row for each; ``own`` has an example for each that is left out.
 
         The blocks with the greatest bounds give a first cosine to beat, and of
-        the others only those whose bound reaches it are looked at.
+        the others only those whose bound reaches it are looked at. Cosines that
+        agree to twelve decimals are equal, and the first example wins.
         """
-        entries, weight = ranges(self.heads, place, weight)
-        blocks = self.blocks[entries]
-        bound = np.bincount(blocks, weight * self.most[entries], -(-len(self.names) // self.block)) + 1e-9
-        wanted, found = min(self.neighbours, len(self.names) - (own >= 0)), np.zeros(len(self.names))
-        seen = np.zeros(len(bound), bool)
-        seen[np.argsort(-bound, kind="stable")[: 2 + self.neighbours // self.block]] = True
+        n, size = len(self.names), len(vectors)
+        wanted = min(self.neighbours, n - (own is not None))
+        if wanted <= 0:
+            return np.zeros((size, 0), int), np.zeros((size, 0))
+        query = np.repeat(np.arange(size), [len(place) for place, _ in vectors])
+        place, weight = (np.concatenate(parts) for parts in zip(*vectors))
+        column = self.column[place]
+        held, rare = column >= 0, np.flatnonzero(column < 0)
+        common = np.zeros((size, self.common.shape[1]))
+        common[query[held], column[held]] = weight[held]
+        postings, source = ranges(self.ends, place[rare], rare)
+        cells = query[source] * (len(self.common) * self.block) + self.rows[postings]
+        base = np.bincount(cells, weight[source] * self.weights[postings], size * len(self.common) * self.block)
+        base = base.astype(float, copy=False).reshape(size, -1, self.block)
+        bound = base.max(axis=2) + common @ self.most + 1e-9
+        found, seen = np.full(base.shape, -1.0), np.zeros(bound.shape, bool)
+        np.put_along_axis(seen, np.argsort(-bound, axis=1)[:, : 2 + self.neighbours // self.block], True, axis=1)
         new = seen
-        while True:
-            use = new[blocks]
-            postings, shares = ranges(self.pieces, entries[use], weight[use])
-            found += np.bincount(self.rows[postings], shares * self.weights[postings], len(found))
-            at = np.flatnonzero(np.repeat(seen, self.block)[: len(found)])
-            at = at[at != own]
-            least = np.partition(found[at], -wanted)[-wanted] if 0 < wanted <= len(at) else -1.0
+        while new.any():
+            for b in np.flatnonzero(new.any(axis=0)):
+                q = np.flatnonzero(new[:, b])
+                found[q, b] = base[q, b] + common[q] @ self.common[b]
+            cosines = found.reshape(size, -1)
+            if own is not None:
+                cosines[np.arange(size), own] = -1.0
+            least = np.partition(cosines[:, :n], -wanted, axis=1)[:, [-wanted]]
             new = ~seen & (bound >= least)
-            if not new.any():
-                break
             seen = seen | new
-        at = at[found[at] >= least]
-        at = at[np.lexsort((at, -found[at]))][:wanted]
-        return at, found[at]
-
-    def vote(self, at: np.ndarray, cosine: np.ndarray) -> float:
-        """Share of toxic votes, weighted by distance."""
+        query, at = np.nonzero(cosines[:, :n] >= least - 1e-11)
+        cosine = np.round(cosines[query, at], 12)
+        order = np.lexsort((at, -cosine, query))
+        order = order[np.searchsorted(query, np.arange(size))[:, None] + np.arange(wanted)]
+        return at[order], cosine[order]
+
+    def vote(self, at: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+        """Share of toxic votes in each row, weighted by distance."""
         power = 1 / (1.02 - np.minimum(cosine, 1))
-        return float((power * self.toxic[at]).sum() / max(power.sum(), 1e-12))
+        return (power * self.toxic[at]).sum(axis=1) / np.maximum(power.sum(axis=1), 1e-12)
 
     def calibrate(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Map votes to observed shares of toxic examples, by leaving each one out and making the map monotone."""
-        pairs = [(self.vote(*self.nearest(*row, own=i)), self.toxic[i]) for i, row in enumerate(rows)]
+        votes: list[float] = []
+        for group in grouped(rows):
+            own = np.arange(len(votes), len(votes) + len(group))
+            votes += self.vote(*self.nearest_to_each(group, own)).tolist()
         pools: list[list[float]] = []  # votes, toxic, examples
-        for vote, label in sorted(pairs):
+        for vote, label in sorted(zip(votes, self.toxic.tolist())):
             pools.append([vote, label, 1])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 last = pools.pop()
@@ -121,13 +162,14 @@ class Index:
         if pools:
             self.votes = (np.array([p[0] / p[2] for p in pools]), np.array([p[1] / p[2] for p in pools]))
 
-    def score(self, text: str | None) -> tuple[float, list[str]]:
-        """Probability that the text is toxic, and the ids of the nearest examples."""
-        place, weight = self.vector(terms(text))
-        if not weight.any():
-            return (float(self.toxic.mean()) if self.names else 0.0), []
-        at, cosine = self.nearest(place, weight)
-        return float(np.interp(self.vote(at, cosine), *self.votes)), [self.names[i] for i in at]
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[str]]]:
+        """For each text the probability that it is toxic, and the ids of the nearest examples."""
+        unknown = float(self.toxic.mean()) if self.names else 0.0
+        for group in grouped(self.vector(terms(text)) for text in texts):
+            near, cosine = self.nearest_to_each(group)
+            shares = np.interp(self.vote(near, cosine), *self.votes).tolist()
+            for (_, weight), share, at in zip(group, shares, near.tolist()):
+                yield (share, [self.names[i] for i in at]) if weight.any() else (unknown, [])
 
 
 def label_scale(examples: list[tuple[str, float, dict[str, int]]], frequency: dict[str, int], documents: int) -> dict[str, float]:
@@ -217,7 +259,7 @@ def score(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str =
     fields = T._parse_datatype_string("score double, evidence array<string>").fields
 
     def rows(batch: pa.RecordBatch) -> Iterator[list]:
-        found = [shared.value.score(t.as_py()) for t in batch.column(1)]
+        found = [*shared.value.scores(t.as_py() for t in batch.column(1))]
         yield [batch.column(0), [f[0] for f in found], [f[1] for f in found]]
 
     scored = map_rows(source, rows, T.StructType([source.schema["doc_id"], *fields]))
@@ -231,6 +273,7 @@ def without_toxic(docs: DataFrame, index: Index, text_col: str = "text") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < 0.5 for t in batch.column(place)], pa.bool_()))
+            scores = shared.value.scores(t.as_py() for t in batch.column(place))
+            yield batch.filter(pa.array([score < 0.5 for score, _ in scores], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

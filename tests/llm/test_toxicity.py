@@ -56,6 +56,30 @@ def test_search_by_blocks_equals_brute_force_over_all_words(block):
         assert np.allclose([cosine(query, by_name[index.names[i]]) for i in at], found)
 
 
+def test_texts_are_looked_up_together_with_the_results_of_each_alone(monkeypatch):
+    rng = random.Random(5)
+
+    def text():
+        return " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + int(rng.random() ** 3 * 26))}" for _ in range(rng.randrange(40)))
+
+    examples = [(str(i), float(i % 3 == 0), dict(toxicity.terms(text()))) for i in range(200)]
+    examples += [(f"copy {name}", share, counts) for name, share, counts in examples[:50]]
+    index = toxicity.Index(examples, toxicity.label_scale(examples, {}, 1000), 5, 8)
+    texts = [*(text() for _ in range(300)), None, "", "unknown"]
+    alone = [next(index.scores([t])) for t in texts]
+    sizes, look_up = [], index.nearest_to_each
+    monkeypatch.setattr(index, "nearest_to_each", lambda vectors: sizes.append(len(vectors)) or look_up(vectors))
+    together = [*index.scores(texts)]
+    assert sizes == [128, 128, 47]
+    assert [evidence for _, evidence in together] == [evidence for _, evidence in alone]
+    assert np.allclose([share for share, _ in together], [share for share, _ in alone], rtol=0, atol=1e-9)
+
+
+def test_long_texts_are_looked_up_in_smaller_groups():
+    vectors = [(np.arange(n), np.ones(n)) for n in (30_000, 30_000, 10, 60_000, 5)]
+    assert [[len(place) for place, _ in group] for group in toxicity.grouped(vectors)] == [[30_000, 30_000], [10, 60_000], [5]]
+
+
 def test_one_text_with_both_labels_votes_by_their_mean(spark):
     rows = [(1, "same words", 0), (2, "same words", 1), (3, "other text", 0)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
